@@ -105,3 +105,92 @@ def bar_relative_volume(spark, base, lookback: int = 10):
     t = tables(spark, base)
     hist = D.daily_change_history(_bars(t), D.valid_symbols(t.stock_tickers))
     return D.bar_relative_volume(hist, lookback).select("trade_date", "symbol", "avg10", "relative_volume")
+
+
+# Reference SQL (DuckDB dialect) for the daily jobs at their default parameters (every bar date),
+# used by the tests as an independent statement of each result over the same tables.
+VALID_SYMBOLS_SQL = "SELECT DISTINCT symbol FROM stock_tickers WHERE symbol IS NOT NULL AND symbol <> ''"
+
+PREVIOUS_CLOSES_SQL = """
+SELECT symbol, price AS previous_close FROM stocks WHERE price IS NOT NULL AND price <> 0 AND NOT isnan(price)"""
+
+
+def _json_number(member: str, sql_type: str) -> str:
+    path = f"'$.{member}'"
+    return (f"CASE WHEN json_type(r, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+            f"THEN TRY_CAST(json_extract(r, {path}) AS {sql_type}) END")
+
+
+DAILY_BAR_RECORDS_SQL = f"""
+WITH pages AS (
+  SELECT seq, trade_date, body FROM provider_responses
+  WHERE provider = 'bars' AND trade_date IS NOT NULL AND http_status BETWEEN 200 AND 299 AND json_valid(body)
+    AND json_type(body) = 'OBJECT' AND json_type(body, '$.status') = 'VARCHAR'
+    AND json_extract_string(body, '$.status') = 'OK' AND json_type(body, '$.results') = 'ARRAY'),
+idx AS (SELECT seq, trade_date, body, unnest(range(CAST(json_array_length(body, '$.results') AS BIGINT))) AS pos
+        FROM pages),
+recs AS (SELECT seq, trade_date, pos, json_extract(body, '$.results[' || pos || ']') AS r FROM idx),
+bars AS (
+  SELECT seq, pos, trade_date, json_extract_string(r, '$.T') AS symbol,
+    {_json_number('o', 'DOUBLE')} AS open, {_json_number('h', 'DOUBLE')} AS high,
+    {_json_number('l', 'DOUBLE')} AS low, {_json_number('c', 'DOUBLE')} AS close,
+    {_json_number('v', 'DOUBLE')} AS volume, {_json_number('vw', 'DOUBLE')} AS vwap,
+    {_json_number('t', 'BIGINT')} AS bar_time_ms, {_json_number('n', 'BIGINT')} AS num_trades, r AS record
+  FROM recs WHERE json_type(r) = 'OBJECT' AND json_type(r, '$.T') = 'VARCHAR')
+SELECT trade_date, symbol, open, high, low, close, volume, vwap, bar_time_ms, num_trades, record FROM (
+  SELECT *, row_number() OVER (PARTITION BY trade_date, symbol ORDER BY seq DESC, pos DESC) AS w
+  FROM bars WHERE symbol IS NOT NULL AND symbol <> '') WHERE w = 1"""
+
+DAILY_BARS_SQL = f"""
+SELECT trade_date, symbol, open, high, low, close, volume, vwap, bar_time_ms, num_trades
+FROM ({DAILY_BAR_RECORDS_SQL})"""
+
+BARS_IN_UNIVERSE_SQL = f"""
+SELECT trade_date, symbol, close FROM ({DAILY_BARS_SQL}) b WHERE symbol IN ({VALID_SYMBOLS_SQL})"""
+
+_ATTACHED_SQL = f"""
+SELECT b.*, p.previous_close FROM ({DAILY_BARS_SQL}) b LEFT JOIN ({PREVIOUS_CLOSES_SQL}) p USING (symbol)
+WHERE b.symbol IN ({VALID_SYMBOLS_SQL})"""
+
+ATTACH_PREVIOUS_CLOSE_SQL = f"SELECT trade_date, symbol, close, previous_close FROM ({_ATTACHED_SQL})"
+
+
+def _change_sql(close: str, previous: str, open_: str) -> str:
+    base = f"(CASE WHEN {previous} > 0 THEN {previous} WHEN {open_} > 0 THEN {open_} END)"
+    x = f"(({close} - {base}) / {base} * 100)"
+    return (f"CASE WHEN {close} IS NULL OR {close} = 0 OR isnan({close}) OR {base} IS NULL OR {x} = 0 THEN NULL "
+            f"ELSE CAST(round(CAST({x} AS DECIMAL(38, 18)), 4) AS DOUBLE) END")
+
+
+BAR_CHANGE_PERCENT_SQL = f"""
+SELECT trade_date, symbol, {_change_sql('close', 'previous_close', 'open')} AS change_percent FROM ({_ATTACHED_SQL})"""
+
+BAR_ROWS_SQL = f"""
+SELECT symbol, CAST(NULL AS VARCHAR) AS name, close AS price, open, high, low, close,
+  CAST(trunc(volume) AS BIGINT) AS volume, {_change_sql('close', 'previous_close', 'open')} AS change_percent,
+  TIMESTAMPTZ '2024-03-28 19:30:00+00' AS updated_at, CAST(NULL AS DOUBLE) AS market_cap
+FROM ({_ATTACHED_SQL}) WHERE close IS NOT NULL AND close <> 0 AND NOT isnan(close)"""
+
+_KEPT_BARS_SQL = f"""
+SELECT * FROM ({DAILY_BARS_SQL}) WHERE symbol IN ({VALID_SYMBOLS_SQL})
+  AND close IS NOT NULL AND close <> 0 AND NOT isnan(close)"""
+
+DAILY_CHANGE_HISTORY_SQL = f"""
+SELECT trade_date, symbol, close, previous_close, {_change_sql('close', 'previous_close', 'open')} AS change_percent
+FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_close FROM ({_KEPT_BARS_SQL}))"""
+
+BAR_RELATIVE_VOLUME_SQL = f"""
+SELECT trade_date, symbol, avg10,
+  CASE WHEN volume IS NULL OR avg10 IS NULL OR avg10 = 0 OR n_before = 0 THEN NULL
+       ELSE CAST(round(CAST(volume / avg10 AS DECIMAL(38, 18)), 2) AS DOUBLE) END AS relative_volume
+FROM (SELECT *, avg(volume) OVER w AS avg10, count(*) OVER w AS n_before FROM ({_KEPT_BARS_SQL})
+      WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))"""
+
+DAILY_SUMMARY_SQL = f"""
+WITH b AS (SELECT trade_date, symbol, close, symbol IN ({VALID_SYMBOLS_SQL}) AS listed FROM ({DAILY_BARS_SQL}))
+SELECT trade_date, count(*) AS bars_received, (SELECT count(*) FROM ({VALID_SYMBOLS_SQL})) AS universe_size,
+  count(*) FILTER (WHERE listed) AS processed,
+  count(*) FILTER (WHERE listed AND close IS NOT NULL AND close <> 0 AND NOT isnan(close)) AS updated,
+  count(*) FILTER (WHERE NOT listed OR close IS NULL OR close = 0 OR isnan(close)) AS skipped,
+  CAST(0 AS BIGINT) AS errors
+FROM b GROUP BY trade_date"""

@@ -130,3 +130,86 @@ def refresh_delta(spark, base, run_id: str | None = None, as_of=DEFAULT_AS_OF, f
         summary["refresh_summary"] = Q.refresh_summary(pr.where(F.col("run_id") == rid))
     new = upsert(stocks, rows, Q.REFRESH_SENDS, STOCKS_COLUMNS)
     return write_new(new, spark, "snapshots/refresh_delta")
+
+
+# Reference SQL (DuckDB dialect) for the reconciliation jobs at their default parameters (every
+# run, refresh rules), used by the tests as an independent statement of each result.
+def _reference_sql():
+    from stockweave.plans.daily import DAILY_BAR_RECORDS_SQL
+    from stockweave.plans.feeds import COMPANY_PROFILE_RECORDS_SQL, FALLBACK_QUOTE_RECORDS_SQL, PRIMARY_QUOTES_SQL
+
+    def json_object_sql(**members):
+        """A JSON object text with the members whose value is not NULL (values are JSON text)."""
+        parts = ", ".join(f"'\"{k}\":' || CAST({v} AS VARCHAR)" for k, v in members.items())
+        return f"'{{' || array_to_string(list_filter([{parts}], lambda x: x IS NOT NULL), ',') || '}}'"
+
+    def round_exact(x, places):
+        return f"CAST(round(TRY_CAST({x} AS DECIMAL(38, 18)), {places}) AS DOUBLE)"
+
+    wanted = """
+SELECT DISTINCT run_id, s AS symbol
+FROM (SELECT run_id, unnest(requested_symbols) AS s FROM provider_responses WHERE provider = 'primary')
+WHERE s IS NOT NULL AND s <> ''"""
+    primary = f"SELECT p.* FROM ({PRIMARY_QUOTES_SQL}) p SEMI JOIN ({wanted}) w USING (run_id, symbol)"
+    fallback_symbols = f"SELECT run_id, symbol FROM ({wanted}) w ANTI JOIN ({primary}) p USING (run_id, symbol)"
+    needs = f"""
+SELECT run_id, symbol FROM ({primary})
+WHERE market_cap IS NULL OR market_cap = 0 OR isnan(market_cap)
+   OR shares_float IS NULL OR shares_float = 0 OR isnan(shares_float)"""
+    screen_change = (f"coalesce(change_percent, CASE WHEN price <> 0 AND previous_close <> 0 "
+                     f"THEN {round_exact('(price - previous_close) / previous_close * 100', 4)} END)")
+    screen_rv = (f"coalesce(relative_volume, CASE WHEN volume IS NOT NULL AND average_volume <> 0 "
+                 f"THEN {round_exact('volume / average_volume', 2)} END)")
+    refresh_rv = (f"coalesce(relative_volume, CASE WHEN volume <> 0 AND NOT isnan(volume) AND average_volume <> 0 "
+                  f"AND NOT isnan(average_volume) THEN {round_exact('volume / average_volume', 2)} END)")
+    merged = f"""
+WITH w AS ({wanted}), P AS ({primary}),
+Fb AS (SELECT f.* FROM ({FALLBACK_QUOTE_RECORDS_SQL}) f SEMI JOIN ({fallback_symbols}) x USING (run_id, symbol)),
+R AS (SELECT r.* FROM ({COMPANY_PROFILE_RECORDS_SQL}) r SEMI JOIN ({needs}) x USING (run_id, symbol))
+SELECT w.run_id, w.symbol, coalesce(P.name, Fb.name, R.name) AS name, coalesce(P.price, Fb.price, R.price) AS price,
+  coalesce(P.open, Fb.open) AS open, coalesce(P.high, Fb.high) AS high, coalesce(P.low, Fb.low) AS low,
+  coalesce(P.change_percent, Fb.change_percent) AS change_percent, coalesce(P.volume, Fb.volume) AS volume,
+  coalesce(P.market_cap, R.market_cap) AS market_cap, coalesce(P.shares_float, R.shares_float) AS shares_float,
+  P.refresh_rv AS relative_volume,
+  list_filter([CASE WHEN P.symbol IS NOT NULL THEN 'primary' END, CASE WHEN Fb.symbol IS NOT NULL THEN 'fallback' END,
+               CASE WHEN R.symbol IS NOT NULL THEN 'profile' END], lambda x: x IS NOT NULL) AS sources,
+  {json_object_sql(primary="P.record", twelve="Fb.record", fmp="R.record")} AS raw
+FROM w LEFT JOIN (SELECT *, {refresh_rv} AS refresh_rv FROM P) P USING (run_id, symbol)
+LEFT JOIN Fb USING (run_id, symbol) LEFT JOIN R USING (run_id, symbol)
+WHERE P.symbol IS NOT NULL OR Fb.symbol IS NOT NULL OR R.symbol IS NOT NULL"""
+    priced = f"SELECT * FROM ({merged}) WHERE symbol <> '' AND price IS NOT NULL AND price <> 0 AND NOT isnan(price)"
+    shaped = f"""
+SELECT run_id, symbol, name, price, open, high, low, CAST(trunc(volume) AS BIGINT) AS volume, change_percent,
+  market_cap, CAST(trunc(shares_float) AS BIGINT) AS shares_float, relative_volume, raw FROM ({priced})"""
+    bars = f"""
+SELECT 'bar' AS kind, CAST(NULL AS VARCHAR) AS run_id, trade_date, symbol,
+  {json_object_sql(polygon_bar="record", vwap="vwap", timestamp="bar_time_ms", num_trades="num_trades")} AS raw
+FROM ({DAILY_BAR_RECORDS_SQL})"""
+    return {
+        "FALLBACK_SYMBOLS_SQL": fallback_symbols,
+        "NEEDS_FUNDAMENTALS_SQL": needs,
+        "QUOTE_CHANGE_PERCENT_SQL": f"SELECT run_id, symbol, {screen_change} AS change_percent FROM ({PRIMARY_QUOTES_SQL})",
+        "RELATIVE_VOLUME_SQL": f"""
+SELECT run_id, symbol, {screen_rv} AS screen_value, {refresh_rv} AS refresh_value FROM ({PRIMARY_QUOTES_SQL})""",
+        "MERGE_PROVIDERS_SQL": f"SELECT * EXCLUDE (raw) FROM ({merged})",
+        "PRICED_ROWS_SQL": f"SELECT * EXCLUDE (raw) FROM ({priced})",
+        "ENRICH_SYMBOLS_SQL": f"SELECT * EXCLUDE (raw) FROM ({shaped})",
+        "PROVENANCE_SQL": f"""
+SELECT 'quote' AS kind, run_id, CAST(NULL AS DATE) AS trade_date, symbol, raw FROM ({merged})
+UNION ALL {bars}""",
+        "QUOTE_ROWS_SQL": f"""
+SELECT run_id, symbol, 'refresh' AS writer, name, price, open, high, low, CAST(NULL AS DOUBLE) AS close, volume,
+  change_percent, raw, TIMESTAMPTZ '2024-03-28 19:30:00+00' AS updated_at, market_cap, shares_float, relative_volume,
+  ['symbol', 'name', 'price', 'volume', 'change_percent', 'raw', 'updated_at', 'market_cap', 'shares_float',
+   'relative_volume', 'open', 'high', 'low', 'close'] AS sent
+FROM ({shaped})""",
+        "REFRESH_SUMMARY_SQL": f"""
+WITH w AS ({wanted}), u AS ({shaped})
+SELECT r.run_id, (SELECT count(*) FROM w WHERE w.run_id = r.run_id) AS requested,
+  (SELECT count(*) FROM u WHERE u.run_id = r.run_id) AS updated,
+  (SELECT count(*) FROM w WHERE w.run_id = r.run_id) - (SELECT count(*) FROM u WHERE u.run_id = r.run_id) AS failed
+FROM (SELECT DISTINCT run_id FROM provider_responses WHERE provider = 'primary' AND starts_with(run_id, 'refresh')) r""",
+    }
+
+
+globals().update(_reference_sql())

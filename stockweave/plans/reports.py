@@ -115,3 +115,73 @@ def register_sql(spark, base, as_of=DEFAULT_AS_OF):
 def sql_surface(spark, base, as_of=DEFAULT_AS_OF):
     """Expose the tables, views and read functions to SQL; one row per registered name."""
     return register_sql(spark, base, as_of)
+
+
+# Reference SQL (DuckDB dialect) for the reports at their default parameters, used by the tests
+# as an independent statement of each result over the same tables.
+AS_OF_SQL = "TIMESTAMPTZ '2024-03-28 19:30:00+00'"
+
+ACTIVE_STOCKS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY volume DESC, symbol) AS BIGINT) AS rank, symbol, volume, updated_at,
+  CASE WHEN updated_at IS NULL THEN 'very_stale'
+       WHEN epoch_us({AS_OF_SQL}) - epoch_us(updated_at) < 300000000 THEN 'fresh'
+       WHEN epoch_us({AS_OF_SQL}) - epoch_us(updated_at) < 3600000000 THEN 'stale'
+       ELSE 'very_stale' END AS freshness
+FROM stocks WHERE volume IS NOT NULL"""
+
+UPDATE_STATS_SQL = f"""
+SELECT count(*) AS total_stocks,
+  count(*) FILTER (WHERE updated_at > {AS_OF_SQL} - INTERVAL 5 MINUTE) AS fresh_stocks,
+  count(*) FILTER (WHERE updated_at <= {AS_OF_SQL} - INTERVAL 5 MINUTE) AS stale_stocks,
+  count(*) FILTER (WHERE updated_at IS NULL) AS never_updated,
+  avg(price) AS avg_price, CAST(sum(volume) AS BIGINT) AS total_volume, max(updated_at) AS last_update
+FROM stocks"""
+
+WATCHLIST_SYMBOLS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY last_added DESC NULLS LAST, symbol) AS INT) AS rank, symbol, last_added
+  FROM (SELECT symbol, max(created_at) AS last_added FROM watchlists GROUP BY symbol))
+WHERE rank <= 100"""
+
+NEW_SYMBOLS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY t.symbol) AS INT) AS rank, t.symbol
+  FROM stock_tickers t WHERE NOT EXISTS (SELECT 1 FROM stocks s WHERE s.symbol = t.symbol))
+WHERE rank <= 100"""
+
+TOP_VOLUME_SQL = """
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY volume DESC, symbol) AS INT) AS rank, symbol, volume
+               FROM stocks WHERE volume IS NOT NULL) WHERE rank <= 50"""
+
+TOP_GAINERS_SQL = """
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY change_percent DESC, symbol) AS INT) AS rank, symbol,
+                      change_percent
+               FROM stocks WHERE change_percent IS NOT NULL AND NOT isnan(change_percent)) WHERE rank <= 30"""
+
+TOP_LOSERS_SQL = """
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY change_percent, symbol) AS INT) AS rank, symbol,
+                      change_percent
+               FROM stocks WHERE change_percent IS NOT NULL AND NOT isnan(change_percent)) WHERE rank <= 20"""
+
+TOP_MOVERS_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY abs(change_percent) DESC, symbol) AS INT) AS rank, symbol, name, price,
+         change_percent, volume, market_cap, relative_volume, updated_at
+  FROM stocks
+  WHERE change_percent IS NOT NULL AND NOT isnan(change_percent) AND volume IS NOT NULL AND price IS NOT NULL)
+WHERE rank <= 100"""
+
+UNIVERSE_PAGE_SQL = """
+SELECT pos, symbol FROM (
+  SELECT CAST(row_number() OVER (ORDER BY symbol) - 1 AS BIGINT) AS pos, symbol FROM stock_tickers)
+WHERE pos < 1000 AND symbol <> ''"""
+
+DELTA_SYMBOLS_SQL = f"""
+WITH tagged AS (
+  SELECT 0 AS b, rank, symbol FROM ({TOP_VOLUME_SQL})
+  UNION ALL SELECT 1, rank, symbol FROM ({TOP_GAINERS_SQL})
+  UNION ALL SELECT 2, rank, symbol FROM ({TOP_LOSERS_SQL})),
+firsts AS (SELECT symbol, arg_min(b, b * 1000000 + rank) AS b, min(b * 1000000 + rank) AS o FROM tagged GROUP BY symbol)
+SELECT CAST(row_number() OVER (ORDER BY o) - 1 AS INT) AS pos, symbol,
+       CASE b WHEN 0 THEN 'volume' WHEN 1 THEN 'gainers' ELSE 'losers' END AS bucket
+FROM firsts"""
