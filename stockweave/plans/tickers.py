@@ -56,3 +56,48 @@ def sync_tickers(spark, base, run_id: str | None = None, max_pages: int | None =
     if summary is not None:
         summary["ticker_summary"] = T.ticker_summary(listings, rows)
     return write_new(upsert_ticker_rows(t.stock_tickers, rows), spark, "tickers/sync")
+
+
+# Reference SQL (DuckDB dialect) for the ticker jobs at their default parameters, used by the
+# tests as an independent statement of each result over the same tables.
+def _reference_sql():
+    from stockweave.plans.feeds import TICKER_LISTINGS_SQL
+
+    eligible = f"""
+SELECT * FROM ({TICKER_LISTINGS_SQL})
+WHERE primary_exchange IN ('XNYS', 'XNAS') AND market = 'stocks' AND active
+  AND (type IS NULL OR type NOT IN ('ETF', 'ETN', 'UNIT', 'WARRANT'))"""
+    rows = f"""
+SELECT run_id, page, pos, ticker AS symbol, name AS security_name,
+  CASE WHEN primary_exchange = 'XNYS' THEN 'NYSE' ELSE 'NASDAQ' END AS exchange, 'N' AS etf
+FROM ({eligible})"""
+    latest_run = """
+SELECT run_id FROM provider_responses WHERE provider = 'listings'
+GROUP BY run_id ORDER BY min(seq) DESC LIMIT 1"""
+    run_rows = f"""
+SELECT * FROM ({rows}) WHERE run_id = ({latest_run})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY page DESC, pos DESC) = 1"""
+    upserted = f"""
+SELECT coalesce(r.symbol, t.symbol) AS symbol, t.company_name,
+  CASE WHEN r.symbol IS NOT NULL THEN r.security_name ELSE t.security_name END AS security_name,
+  CASE WHEN r.symbol IS NOT NULL THEN r.exchange ELSE t.exchange END AS exchange,
+  CASE WHEN r.symbol IS NOT NULL THEN r.etf ELSE t.etf END AS etf, t.round_lot_size
+FROM stock_tickers t FULL OUTER JOIN ({run_rows}) r ON t.symbol = r.symbol"""
+    listings = f"SELECT * FROM ({TICKER_LISTINGS_SQL})"
+    return {
+        "ELIGIBLE_LISTINGS_SQL": f"SELECT run_id, page, pos, ticker FROM ({eligible})",
+        "LISTING_ROWS_SQL": rows,
+        "TICKER_SUMMARY_SQL": f"""
+SELECT r.run_id, coalesce(l.pages, 0) AS pages, coalesce(l.fetched, 0) AS fetched,
+  coalesce(e.eligible, 0) AS eligible, coalesce(e.written, 0) AS written
+FROM (SELECT DISTINCT run_id FROM provider_responses WHERE provider = 'listings') r
+LEFT JOIN (SELECT run_id, count(DISTINCT page) AS pages, count(*) AS fetched FROM ({listings}) GROUP BY run_id) l
+  USING (run_id)
+LEFT JOIN (SELECT run_id, count(*) AS eligible, count(DISTINCT symbol) AS written FROM ({rows}) GROUP BY run_id) e
+  USING (run_id)""",
+        "UPSERT_TICKERS_SQL": upserted,
+        "SYNC_TICKERS_SQL": f"SELECT symbol, security_name, exchange, etf, company_name FROM ({upserted})",
+    }
+
+
+globals().update(_reference_sql())

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_matches_sql, duck
-from stockweave.plans import daily, feeds, quotes, reports
+from stockweave.plans import calendar, daily, feeds, quotes, reports, tickers
 
 # (job, reference SQL) pairs, each at the job's default parameters.
 CASES = [
@@ -51,6 +51,15 @@ CASES = [
     (quotes.provenance, quotes.PROVENANCE_SQL),
     (quotes.quote_rows, quotes.QUOTE_ROWS_SQL),
     (quotes.refresh_summary, quotes.REFRESH_SUMMARY_SQL),
+    (calendar.exchange_time, calendar.EXCHANGE_TIME_SQL),
+    (calendar.previous_trading_day, calendar.PREVIOUS_TRADING_DAY_SQL),
+    (calendar.market_closed, calendar.MARKET_CLOSED_SQL),
+    (calendar.market_session, calendar.MARKET_SESSION_SQL),
+    (tickers.eligible_listings, tickers.ELIGIBLE_LISTINGS_SQL),
+    (tickers.listing_rows, tickers.LISTING_ROWS_SQL),
+    (tickers.ticker_summary, tickers.TICKER_SUMMARY_SQL),
+    (tickers.upsert_tickers, tickers.UPSERT_TICKERS_SQL),
+    (tickers.sync_tickers, tickers.SYNC_TICKERS_SQL),
 ]
 
 JSON_COLUMNS = ("record", "raw")
