@@ -39,3 +39,20 @@ def watched_snapshot(spark, base, as_of=DEFAULT_AS_OF):
     """Each live user's watched symbols with the current quote and its freshness."""
     t = tables(spark, base)
     return W.watched_snapshot(t.watchlists, t.deleted_users, t.stocks, as_of)
+
+
+# Reference SQL (DuckDB dialect) for the watchlist jobs, used by the tests as an independent
+# statement of each result over the same tables.
+PRUNE_WATCHLISTS_SQL = """
+SELECT * FROM watchlists w
+WHERE user_id IS NULL OR NOT EXISTS (SELECT 1 FROM deleted_users d WHERE d.user_id = w.user_id)"""
+
+WATCHED_SNAPSHOT_SQL = f"""
+SELECT w.id, w.user_id, w.symbol, s.price, s.change_percent, s.volume, s.updated_at,
+  CASE WHEN s.symbol IS NULL THEN NULL
+       WHEN s.updated_at IS NULL THEN 'very_stale'
+       WHEN epoch_us(TIMESTAMPTZ '2024-03-28 19:30:00+00') - epoch_us(s.updated_at) < 300000000 THEN 'fresh'
+       WHEN epoch_us(TIMESTAMPTZ '2024-03-28 19:30:00+00') - epoch_us(s.updated_at) < 3600000000 THEN 'stale'
+       ELSE 'very_stale' END AS freshness
+FROM ({PRUNE_WATCHLISTS_SQL}) w LEFT JOIN stocks s ON s.symbol = w.symbol
+WHERE w.user_id IS NOT NULL"""

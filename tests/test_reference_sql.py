@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_matches_sql, duck
-from stockweave.plans import calendar, daily, feeds, quotes, reports, tickers
+from stockweave.plans import calendar, daily, feeds, quotes, reports, snapshots, tickers, watch
 
 # (job, reference SQL) pairs, each at the job's default parameters.
 CASES = [
@@ -60,6 +60,14 @@ CASES = [
     (tickers.ticker_summary, tickers.TICKER_SUMMARY_SQL),
     (tickers.upsert_tickers, tickers.UPSERT_TICKERS_SQL),
     (tickers.sync_tickers, tickers.SYNC_TICKERS_SQL),
+    (snapshots.upsert_screened, snapshots.UPSERT_SCREENED_SQL),
+    (snapshots.upsert_quotes, snapshots.UPSERT_QUOTES_SQL),
+    (snapshots.upsert_bars, snapshots.UPSERT_BARS_SQL),
+    (snapshots.snapshot_as_of, snapshots.SNAPSHOT_AS_OF_SQL),
+    (snapshots.constraint_violations, snapshots.CONSTRAINT_VIOLATIONS_SQL),
+    (snapshots.bulk_load, snapshots.BULK_LOAD_SQL),
+    (watch.prune_watchlists, watch.PRUNE_WATCHLISTS_SQL),
+    (watch.watched_snapshot, watch.WATCHED_SNAPSHOT_SQL),
 ]
 
 JSON_COLUMNS = ("record", "raw")
