@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+# JSON numbers parse to these variant types (decimals to DECIMAL(p,s)).
+NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def member(v: Column, name: str) -> Column:
@@ -24,12 +25,12 @@ def kind(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
-    t = kind(v)
-    return t.isin(*_NUMBER_TYPES) | (t == F.lit("DECIMAL"))
+    t = F.schema_of_variant(v)
+    return t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
 def is_object(v: Column) -> Column:
-    return kind(v) == F.lit("OBJECT")
+    return F.schema_of_variant(v).startswith("OBJECT")
 
 
 def number(v: Column, name: str) -> Column:
@@ -48,19 +49,20 @@ def long_number(v: Column, name: str) -> Column:
 def text(v: Column, name: str) -> Column:
     """A member as a string when it is a JSON string, else NULL."""
     m = member(v, name)
-    return F.when(kind(m) == F.lit("STRING"), F.try_variant_get(m, "$", "string"))
+    return F.when(F.schema_of_variant(m) == F.lit("STRING"), F.try_variant_get(m, "$", "string"))
 
 
 def boolean(v: Column, name: str) -> Column:
     """A member as a boolean only when it is a JSON boolean (the string "true" gives NULL)."""
     m = member(v, name)
-    return F.when(kind(m) == F.lit("BOOLEAN"), F.try_variant_get(m, "$", "boolean"))
+    return F.when(F.schema_of_variant(m) == F.lit("BOOLEAN"), F.try_variant_get(m, "$", "boolean"))
 
 
 def raw_text(v: Column, name: str) -> Column:
     """A member's JSON value as text, strings unquoted; NULL when the member is absent."""
     m = member(v, name)
-    return F.when(kind(m) == F.lit("STRING"), F.try_variant_get(m, "$", "string")).otherwise(F.to_json(m))
+    return F.when(F.schema_of_variant(m) == F.lit("STRING"), F.try_variant_get(m, "$", "string")).otherwise(
+        F.to_json(m))
 
 
 def first_number(v: Column, *names: str) -> Column:

@@ -22,8 +22,10 @@ def finite(c: Column) -> Column:
 
 
 def truthy(c: Column) -> Column:
-    """True when a number is present and neither zero nor NaN."""
-    return c.isNotNull() & ~F.isnan(c) & (c != 0)
+    """True when a number is present and neither zero nor NaN (never NULL).
+
+    ``c`` appears once, so an expensive input is not evaluated repeatedly."""
+    return F.coalesce(F.nanvl(c.cast("double"), F.lit(0.0)) != F.lit(0.0), F.lit(False))
 
 
 def round_half_away(x: Column, places: int) -> Column:
@@ -61,4 +63,4 @@ def lenient_number(text: Column) -> Column:
 
 def trunc_to_long(c: Column) -> Column:
     """Truncate a double toward zero into a bigint; NULL, NaN or out of range gives NULL."""
-    return F.when(F.abs(c) < F.lit(9.2e18), c.try_cast("bigint"))
+    return c.try_cast("bigint")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stockweave.functions.metrics import (quote_change_percent, relative_volume_refresh,
                                           relative_volume_screen)
-from stockweave.functions.numbers import trunc_to_long, truthy
+from stockweave.functions.json import NUMBER_TYPES as J_NUMBER_TYPES
+from stockweave.functions.numbers import LEADING_NUMBER, trunc_to_long, truthy
 from stockweave.sources import responses as R
 
 KEYS = ["run_id", "symbol"]
@@ -48,7 +49,8 @@ def needs_fundamentals(wanted: DataFrame, primary: DataFrame) -> DataFrame:
 
 
 def vendor_sides(responses: DataFrame):
-    """The gated vendor inputs of every run: (wanted, primary, fallback, profile)."""
+    """The gated vendor inputs of every run as separate frames: (wanted, primary, fallback,
+    profile). Used to inspect one side; :func:`merge_providers` does not join these."""
     wanted = wanted_symbols(responses)
     primary = R.primary_quotes(responses).join(wanted, KEYS, "left_semi")
     fallback = R.fallback_quotes(responses).join(fallback_symbols(wanted, primary), KEYS, "left_semi")
@@ -56,51 +58,139 @@ def vendor_sides(responses: DataFrame):
     return wanted, primary, fallback, profile
 
 
+def vendor_winners(responses: DataFrame) -> DataFrame:
+    """Per (run_id, symbol): whether the run wanted the symbol, and the winning primary (``p``),
+    fallback (``f``) and profile (``r``) records as typed structs (NULL when the vendor gave none).
+
+    All three vendors' records and the wanted symbols go through one aggregation keyed by
+    (run_id, symbol): a single shuffle, with ``max_by`` combining map-side, so a symbol repeated
+    across many retried responses costs one row per task before the exchange. Typed fields
+    are read only from the winning records, after the exchange.
+    """
+    recs = R.response_records(responses, ("primary", "fallback", "profile"))
+    keyed = recs.select("run_id", R.record_symbol(F.col("rec")).alias("symbol"), "provider",
+                        F.struct("seq", "pos").alias("_order"), "rec").where(F.col("symbol").isNotNull())
+    asked = responses.where(F.col("provider") == "primary").select(
+        "run_id", F.explode("requested_symbols").alias("symbol"))
+    asked = asked.where(F.col("symbol").isNotNull() & (F.col("symbol") != "")).select(
+        "run_id", "symbol", F.lit("wanted").alias("provider"))
+    rows = keyed.unionByName(asked, allowMissingColumns=True)
+
+    def winner(vendor: str):
+        return F.max_by(F.col("rec"), F.when(F.col("provider") == vendor, F.col("_order")))
+
+    won = rows.groupBy(*KEYS).agg(
+        F.max(F.col("provider") == "wanted").alias("wanted"),
+        winner("primary").alias("p_rec"), winner("fallback").alias("f_rec"), winner("profile").alias("r_rec"))
+    return _typed_winners(won)
+
+
+# Members each vendor's fields read: (field, record column, aliases in order, how to read).
+_NUMBER, _TEXT, _LENIENT = "number", "text", "lenient"
+_WINNER_FIELDS = (
+    [("p", "name", R.PRIMARY_NAME_ALIASES, _TEXT)]
+    + [("p", out, aliases, _NUMBER) for out, aliases in R.PRIMARY_FIELDS.items()]
+    + [("f", "name", ("name",), _TEXT)]
+    + [("f", out, (src,), _LENIENT) for out, src in R.FALLBACK_FIELDS.items()]
+    + [("r", "name", ("companyName",), _TEXT), ("r", "price", ("price",), _NUMBER),
+       ("r", "market_cap", ("mktCap", "marketCap"), _NUMBER), ("r", "shares_float", ("sharesOutstanding",), _NUMBER)]
+)
+
+
+def _typed_winners(won: DataFrame) -> DataFrame:
+    """Typed fields of the winning records, read in steps.
+
+    Each step is its own projection and refers to the previous step's columns, so a member is
+    looked up once and a parsed value is not re-derived for every test made on it; this keeps
+    the generated code of the stage small, however many fields the vendors have."""
+    base = [*KEYS, "wanted", "p_rec", "f_rec", "r_rec"]
+    members = {(v, a) for v, _, aliases, _ in _WINNER_FIELDS for a in aliases}
+    name = {m: f"_m_{m[0]}_{m[1]}" for m in members}
+    kinds = {(v, a): how for v, _, aliases, how in _WINNER_FIELDS for a in aliases}
+    # Step 1: each member once, as a variant, with its JSON type.
+    step1 = won.select(*base, *[F.try_variant_get(F.col(f"{v}_rec"), f"$['{a}']", "variant").alias(name[(v, a)])
+                                for v, a in members])
+    step1 = step1.select(*base, *[c for m in members for c in (
+        F.col(name[m]), F.schema_of_variant(F.col(name[m])).alias(name[m] + "_t"))])
+
+    # Step 2: numbers (JSON numbers only), texts (JSON strings only), lenient readings of text.
+    def read(m):
+        v, t = F.col(name[m]), F.col(name[m] + "_t")
+        how = kinds[m]
+        if how == _NUMBER:
+            return F.when(t.isin(*J_NUMBER_TYPES) | t.startswith("DECIMAL"), F.try_variant_get(v, "$", "double"))
+        if how == _TEXT:
+            return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+        text = F.when(t == "STRING", F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
+        return F.regexp_extract(text, LEADING_NUMBER, 1).try_cast("double")
+
+    step2 = step1.select(*base, *[read(m).alias(name[m]) for m in members])
+
+    # Step 3: lenient readings drop NaN, infinities and zero; aliases resolve, first non-NULL wins.
+    def final(m):
+        c = F.col(name[m])
+        if kinds[m] != _LENIENT:
+            return c
+        return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))) & (c != 0), c)
+
+    step3 = step2.select(*base, *[final(m).alias(name[m]) for m in members])
+    structs = {}
+    for v, out, aliases, _ in _WINNER_FIELDS:
+        structs.setdefault(v, []).append(F.coalesce(*[F.col(name[(v, a)]) for a in aliases]).alias(out))
+    return step3.select(
+        *base,
+        F.col("p_rec").isNotNull().alias("has_p"), F.struct(*structs["p"]).alias("p"),
+        F.col("f_rec").isNotNull().alias("has_f"), F.struct(*structs["f"]).alias("f"),
+        F.col("r_rec").isNotNull().alias("has_r"), F.struct(*structs["r"]).alias("r"))
+
+
 def merge_providers(responses: DataFrame, writer: str = "refresh") -> DataFrame:
     """One row per wanted symbol some gated vendor returned; per field the first non-NULL value
-    in vendor order (zero is a value). ``sources`` lists the vendors present."""
+    in vendor order (zero is a value). ``sources`` lists the vendors present.
+
+    The gates are row-local once each key's winners sit in one row: the fallback record counts
+    only without a primary record, the profile record only when the primary record lacks a
+    truthy market cap or float."""
     if writer not in WRITERS:
         raise ValueError(f"writer must be one of {WRITERS}")
-    _, primary, fallback, profile = vendor_sides(responses)
-    p = primary.select(*KEYS, *[F.col(c).alias(f"p_{c}") for c in primary.columns if c not in KEYS])
-    f = fallback.select(*KEYS, *[F.col(c).alias(f"f_{c}") for c in fallback.columns if c not in KEYS])
-    r = profile.select(*KEYS, *[F.col(c).alias(f"r_{c}") for c in profile.columns if c not in KEYS])
-    m = p.withColumn("_p", F.lit(True)).join(f.withColumn("_f", F.lit(True)), KEYS, "full_outer").join(
-        r.withColumn("_r", F.lit(True)), KEYS, "full_outer")
     col = F.col
+    w = vendor_winners(responses).where(col("wanted"))
+    has_p = col("has_p")
+    lacks = ~truthy(col("p.market_cap")) | ~truthy(col("p.shares_float"))
+    # The fallback record counts only without a primary record; the profile record only when
+    # the primary record lacks fundamentals.
+    use_f = ~has_p & col("has_f")
+    use_r = has_p & lacks & col("has_r")
+    gated = w.where(has_p | use_f | use_r).select(
+        *KEYS, "p", F.when(use_f, col("f")).alias("f"), F.when(use_r, col("r")).alias("r"),
+        has_p.alias("_p"), use_f.alias("_f"), use_r.alias("_r"),
+        "p_rec", F.when(use_f, col("f_rec")).alias("f_rec"), F.when(use_r, col("r_rec")).alias("r_rec"))
     if writer == "screen":
-        p_change = quote_change_percent(col("p_change_percent"), col("p_price"), col("p_previous_close"))
-        p_rel = F.coalesce(col("p_relative_volume"), relative_volume_screen(col("p_volume"), col("p_average_volume")))
+        p_change = quote_change_percent(col("p.change_percent"), col("p.price"), col("p.previous_close"))
+        p_rel = F.coalesce(col("p.relative_volume"), relative_volume_screen(col("p.volume"), col("p.average_volume")))
         ohl = {c: F.lit(None).cast("double") for c in ("open", "high", "low")}
     else:
-        p_change = col("p_change_percent")
-        p_rel = F.coalesce(col("p_relative_volume"), relative_volume_refresh(col("p_volume"), col("p_average_volume")))
-        ohl = {c: F.coalesce(col(f"p_{c}"), col(f"f_{c}")) for c in ("open", "high", "low")}
+        p_change = col("p.change_percent")
+        p_rel = F.coalesce(col("p.relative_volume"), relative_volume_refresh(col("p.volume"), col("p.average_volume")))
+        ohl = {c: F.coalesce(col(f"p.{c}"), col(f"f.{c}")) for c in ("open", "high", "low")}
     sources = F.array_compact(F.array(
         F.when(col("_p"), F.lit("primary")), F.when(col("_f"), F.lit("fallback")), F.when(col("_r"), F.lit("profile"))))
-    return m.select(
+    return gated.select(
         *KEYS,
-        F.coalesce(col("p_name"), col("f_name"), col("r_name")).alias("name"),
-        F.coalesce(col("p_price"), col("f_price"), col("r_price")).alias("price"),
+        F.coalesce(col("p.name"), col("f.name"), col("r.name")).alias("name"),
+        F.coalesce(col("p.price"), col("f.price"), col("r.price")).alias("price"),
         ohl["open"].alias("open"), ohl["high"].alias("high"), ohl["low"].alias("low"),
-        F.coalesce(p_change, col("f_change_percent")).alias("change_percent"),
-        F.coalesce(col("p_volume"), col("f_volume")).alias("volume"),
-        F.coalesce(col("p_market_cap"), col("r_market_cap")).alias("market_cap"),
-        F.coalesce(col("p_shares_float"), col("r_shares_float")).alias("shares_float"),
+        F.coalesce(p_change, col("f.change_percent")).alias("change_percent"),
+        F.coalesce(col("p.volume"), col("f.volume")).alias("volume"),
+        F.coalesce(col("p.market_cap"), col("r.market_cap")).alias("market_cap"),
+        F.coalesce(col("p.shares_float"), col("r.shares_float")).alias("shares_float"),
         p_rel.alias("relative_volume"),
         sources.alias("sources"),
-        quote_provenance(col("p_record"), col("f_record"), col("r_record")).alias("raw"),
+        F.to_json(F.struct(col("p_rec").alias("primary"), col("f_rec").alias("twelve"),
+                           col("r_rec").alias("fmp"))).alias("raw"),
     )
 
 
-def quote_provenance(primary_record, fallback_record, profile_record):
-    """``raw`` for a quote row: {primary, twelve, fmp} records, absent vendors omitted."""
-    return F.to_json(F.struct(
-        F.try_parse_json(primary_record).alias("primary"),
-        F.try_parse_json(fallback_record).alias("twelve"),
-        F.try_parse_json(profile_record).alias("fmp")))
-
-
 def priced_rows(merged: DataFrame) -> DataFrame:
     """Merged rows with a non-empty symbol and a truthy price (negative prices pass)."""
     return merged.where(F.col("symbol").isNotNull() & (F.col("symbol") != "") & truthy(F.col("price")))

@@ -102,15 +102,19 @@ PRIMARY_FIELDS = {
 PRIMARY_NAME_ALIASES = ("name", "longName", "shortName")
 
 
+def primary_fields(r: Column, with_record: bool = True) -> list[Column]:
+    """A primary record's typed fields: name, the numeric fields and the record as JSON text."""
+    cols = [J.first_text(r, *PRIMARY_NAME_ALIASES).alias("name"),
+            *[J.first_number(r, *aliases).alias(out) for out, aliases in PRIMARY_FIELDS.items()]]
+    return cols + [F.to_json(r).alias("record")] if with_record else cols
+
+
 def primary_quotes(responses: DataFrame) -> DataFrame:
     """Primary-vendor quotes, aliases resolved, one row per run and symbol (latest record)."""
     recs = response_records(responses, ("primary",))
     r = F.col("rec")
     typed = recs.select(
-        "run_id", record_symbol(r).alias("symbol"), "seq", "pos",
-        J.first_text(r, *PRIMARY_NAME_ALIASES).alias("name"),
-        *[J.first_number(r, *aliases).alias(out) for out, aliases in PRIMARY_FIELDS.items()],
-        F.to_json(r).alias("record"),
+        "run_id", record_symbol(r).alias("symbol"), "seq", "pos", *primary_fields(r),
     ).where(F.col("symbol").isNotNull())
     out = _pick_latest(typed, ["run_id", "symbol"])
     return out.select("run_id", "symbol", "name", *PRIMARY_FIELDS.keys(), "record", "seq", "pos")
@@ -120,16 +124,20 @@ FALLBACK_FIELDS = {"price": "close", "open": "open", "high": "high", "low": "low
                    "volume": "volume", "change_percent": "percent_change"}
 
 
+def fallback_fields(r: Column, with_record: bool = True) -> list[Column]:
+    """A fallback record's fields: name, the text numbers read leniently and the record as JSON."""
+    cols = [J.text(r, "name").alias("name"),
+            *[lenient_number(J.raw_text(r, src)).alias(out) for out, src in FALLBACK_FIELDS.items()]]
+    return cols + [F.to_json(r).alias("record")] if with_record else cols
+
+
 def fallback_quotes(responses: DataFrame) -> DataFrame:
     """Fallback-vendor quotes whose numbers arrive as text, read leniently, one row per run
     and symbol. Zero, junk, NaN and Infinity become NULL."""
     recs = response_records(responses, ("fallback",))
     r = F.col("rec")
     typed = recs.select(
-        "run_id", record_symbol(r).alias("symbol"), "seq", "pos",
-        J.text(r, "name").alias("name"),
-        *[lenient_number(J.raw_text(r, src)).alias(out) for out, src in FALLBACK_FIELDS.items()],
-        F.to_json(r).alias("record"),
+        "run_id", record_symbol(r).alias("symbol"), "seq", "pos", *fallback_fields(r),
     ).where(F.col("symbol").isNotNull())
     out = _pick_latest(typed, ["run_id", "symbol"])
     return out.select("run_id", "symbol", "name", *FALLBACK_FIELDS.keys(), "record", "seq", "pos")
@@ -148,6 +156,15 @@ def clean_numeric_columns(responses: DataFrame) -> DataFrame:
     return out.withColumn("value", lenient_number(F.col("raw")))
 
 
+def profile_fields(r: Column, with_record: bool = True) -> list[Column]:
+    """A profile record's fields: name, price, market cap, share count and the record as JSON."""
+    cols = [J.text(r, "companyName").alias("name"),
+            J.number(r, "price").alias("price"),
+            J.first_number(r, "mktCap", "marketCap").alias("market_cap"),
+            J.number(r, "sharesOutstanding").alias("shares_float")]
+    return cols + [F.to_json(r).alias("record")] if with_record else cols
+
+
 def company_profiles(responses: DataFrame, single_lookup: bool = False) -> DataFrame:
     """Company-profile records as name, price, market cap and share count per run and symbol.
 
@@ -161,12 +178,7 @@ def company_profiles(responses: DataFrame, single_lookup: bool = False) -> DataF
         recs = recs.where(~single | (F.col("pos") == 0))
         sym = F.when(single, F.element_at("requested_symbols", 1)).otherwise(sym)
     typed = recs.select(
-        "run_id", sym.alias("symbol"), "seq", "pos",
-        J.text(r, "companyName").alias("name"),
-        J.number(r, "price").alias("price"),
-        J.first_number(r, "mktCap", "marketCap").alias("market_cap"),
-        J.number(r, "sharesOutstanding").alias("shares_float"),
-        F.to_json(r).alias("record"),
+        "run_id", sym.alias("symbol"), "seq", "pos", *profile_fields(r),
     ).where(F.col("symbol").isNotNull() & (F.col("symbol") != ""))
     out = _pick_latest(typed, ["run_id", "symbol"])
     return out.select("run_id", "symbol", "name", "price", "market_cap", "shares_float", "record", "seq", "pos")
