@@ -100,44 +100,51 @@ _WINNER_FIELDS = (
 def _typed_winners(won: DataFrame) -> DataFrame:
     """Typed fields of the winning records, read in steps.
 
-    Each step is its own projection and refers to the previous step's columns, so a member is
-    looked up once and a parsed value is not re-derived for every test made on it; this keeps
-    the generated code of the stage small, however many fields the vendors have."""
+    Each step is one struct column per vendor built from the previous step's struct, so a
+    member is looked up once and a parsed value is not re-derived for every test made on it.
+    That keeps the generated code of the stage small however many fields the vendors have,
+    and the plan narrow (three struct columns rather than one column per member)."""
     base = [*KEYS, "wanted", "p_rec", "f_rec", "r_rec"]
-    members = {(v, a) for v, _, aliases, _ in _WINNER_FIELDS for a in aliases}
-    name = {m: f"_m_{m[0]}_{m[1]}" for m in members}
+    members = {v: sorted({a for w, _, aliases, _ in _WINNER_FIELDS if w == v for a in aliases}) for v in "pfr"}
     kinds = {(v, a): how for v, _, aliases, how in _WINNER_FIELDS for a in aliases}
-    # Step 1: each member once, as a variant, with its JSON type.
-    step1 = won.select(*base, *[F.try_variant_get(F.col(f"{v}_rec"), f"$['{a}']", "variant").alias(name[(v, a)])
-                                for v, a in members])
-    step1 = step1.select(*base, *[c for m in members for c in (
-        F.col(name[m]), F.schema_of_variant(F.col(name[m])).alias(name[m] + "_t"))])
-
-    # Step 2: numbers (JSON numbers only), texts (JSON strings only), lenient readings of text.
-    def read(m):
-        v, t = F.col(name[m]), F.col(name[m] + "_t")
-        how = kinds[m]
+
+    def per_vendor(make):
+        return [F.struct(*[make(v, i, a).alias(f"m{i}") for i, a in enumerate(members[v])]).alias(f"_{v}")
+                for v in "pfr"]
+
+    # Step 1: each member once, as a variant.
+    step1 = won.select(*base, *per_vendor(
+        lambda v, i, a: F.try_variant_get(F.col(f"{v}_rec"), f"$['{a}']", "variant")))
+    # Step 2: the member with its JSON type.
+    step2 = step1.select(*base, *per_vendor(
+        lambda v, i, a: F.struct(F.col(f"_{v}.m{i}").alias("v"), F.schema_of_variant(F.col(f"_{v}.m{i}")).alias("t"))))
+
+    # Step 3: numbers (JSON numbers only), texts (JSON strings only), lenient readings of text.
+    def read(v, i, a):
+        m, t = F.col(f"_{v}.m{i}.v"), F.col(f"_{v}.m{i}.t")
+        how = kinds[(v, a)]
         if how == _NUMBER:
-            return F.when(t.isin(*J_NUMBER_TYPES) | t.startswith("DECIMAL"), F.try_variant_get(v, "$", "double"))
+            return F.when(t.isin(*J_NUMBER_TYPES) | t.startswith("DECIMAL"), F.try_variant_get(m, "$", "double"))
         if how == _TEXT:
-            return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
-        text = F.when(t == "STRING", F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
+            return F.when(t == "STRING", F.try_variant_get(m, "$", "string"))
+        text = F.when(t == "STRING", F.try_variant_get(m, "$", "string")).otherwise(F.to_json(m))
         return F.regexp_extract(text, LEADING_NUMBER, 1).try_cast("double")
 
-    step2 = step1.select(*base, *[read(m).alias(name[m]) for m in members])
+    step3 = step2.select(*base, *per_vendor(read))
 
-    # Step 3: lenient readings drop NaN, infinities and zero; aliases resolve, first non-NULL wins.
-    def final(m):
-        c = F.col(name[m])
-        if kinds[m] != _LENIENT:
+    # Step 4: lenient readings drop NaN, infinities and zero; aliases resolve, first non-NULL wins.
+    def final(v, i, a):
+        c = F.col(f"_{v}.m{i}")
+        if kinds[(v, a)] != _LENIENT:
             return c
         return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))) & (c != 0), c)
 
-    step3 = step2.select(*base, *[final(m).alias(name[m]) for m in members])
+    step4 = step3.select(*base, *per_vendor(final))
     structs = {}
     for v, out, aliases, _ in _WINNER_FIELDS:
-        structs.setdefault(v, []).append(F.coalesce(*[F.col(name[(v, a)]) for a in aliases]).alias(out))
-    return step3.select(
+        structs.setdefault(v, []).append(
+            F.coalesce(*[F.col(f"_{v}.m{members[v].index(a)}") for a in aliases]).alias(out))
+    return step4.select(
         *base,
         F.col("p_rec").isNotNull().alias("has_p"), F.struct(*structs["p"]).alias("p"),
         F.col("f_rec").isNotNull().alias("has_f"), F.struct(*structs["f"]).alias("f"),
