@@ -20,6 +20,11 @@ TUNING_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Vendor records are read through a few dozen aliased JSON-member expressions. With constraint
+    # propagation on, every join above them makes the optimizer substitute those aliases into each
+    # other's constraints, which costs tens of seconds of driver time per plan (and per adaptive
+    # re-plan) while inferring nothing the jobs do not already filter on explicitly.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
