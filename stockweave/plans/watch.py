@@ -41,6 +41,13 @@ def watched_snapshot(spark, base, as_of=DEFAULT_AS_OF):
     return W.watched_snapshot(t.watchlists, t.deleted_users, t.stocks, as_of)
 
 
+def stale_watchlists(spark, base, as_of=DEFAULT_AS_OF):
+    """Per live user, how many watched symbols lack a fresh quote, split by freshness label,
+    to choose which users' symbols a delta refresh should add."""
+    t = tables(spark, base)
+    return W.stale_watchlists(t.watchlists, t.deleted_users, t.stocks, as_of)
+
+
 # Reference SQL (DuckDB dialect) for the watchlist jobs, used by the tests as an independent
 # statement of each result over the same tables.
 PRUNE_WATCHLISTS_SQL = """
@@ -56,3 +63,21 @@ SELECT w.id, w.user_id, w.symbol, s.price, s.change_percent, s.volume, s.updated
        ELSE 'very_stale' END AS freshness
 FROM ({PRUNE_WATCHLISTS_SQL}) w LEFT JOIN stocks s ON s.symbol = w.symbol
 WHERE w.user_id IS NOT NULL"""
+
+STALE_WATCHLISTS_SQL = f"""
+WITH pairs AS (SELECT DISTINCT user_id, symbol FROM ({PRUNE_WATCHLISTS_SQL}) WHERE user_id IS NOT NULL AND symbol IS NOT NULL),
+labelled AS (
+  SELECT p.user_id,
+    CASE WHEN s.symbol IS NULL THEN 'unquoted'
+         WHEN s.updated_at IS NULL THEN 'very_stale'
+         WHEN epoch_us(TIMESTAMPTZ '2024-03-28 19:30:00+00') - epoch_us(s.updated_at) < 300000000 THEN 'fresh'
+         WHEN epoch_us(TIMESTAMPTZ '2024-03-28 19:30:00+00') - epoch_us(s.updated_at) < 3600000000 THEN 'stale'
+         ELSE 'very_stale' END AS label
+  FROM pairs p LEFT JOIN stocks s ON s.symbol = p.symbol)
+SELECT user_id, count(*) AS watched,
+  count(*) FILTER (WHERE label = 'fresh') AS fresh,
+  count(*) FILTER (WHERE label = 'stale') AS stale,
+  count(*) FILTER (WHERE label = 'very_stale') AS very_stale,
+  count(*) FILTER (WHERE label = 'unquoted') AS unquoted,
+  count(*) - count(*) FILTER (WHERE label = 'fresh') AS needs_refresh
+FROM labelled GROUP BY user_id"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_matches_sql, duck
-from stockweave.plans import calendar, daily, feeds, quotes, reports, snapshots, tickers, watch
+from stockweave.plans import calendar, daily, feeds, quotes, reports, snapshots, ticks, tickers, watch
 
 # (job, reference SQL) pairs, each at the job's default parameters.
 CASES = [
@@ -68,6 +68,8 @@ CASES = [
     (snapshots.bulk_load, snapshots.BULK_LOAD_SQL),
     (watch.prune_watchlists, watch.PRUNE_WATCHLISTS_SQL),
     (watch.watched_snapshot, watch.WATCHED_SNAPSHOT_SQL),
+    (watch.stale_watchlists, watch.STALE_WATCHLISTS_SQL),
+    (ticks.session_vwap, ticks.SESSION_VWAP_SQL),
 ]
 
 JSON_COLUMNS = ("record", "raw")
