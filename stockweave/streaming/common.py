@@ -8,13 +8,26 @@ from stockweave.session import new_output_dir
 from stockweave.sources.tables import SCHEMAS
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over the landed files of one table in ``base`` (``<name>.parquet``,
-    a file or a folder of part files), with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    a folder of part files that new files land in, or a single file), with the table's
+    declared schema."""
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    # A single landed file: stream its folder, admitting only that file's name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
 def stream_dirs(spark: SparkSession, name: str, checkpoint: str | None, output: str | None):
