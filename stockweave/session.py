@@ -25,6 +25,11 @@ TUNING_DEFAULTS = {
     # other's constraints, which costs tens of seconds of driver time per plan (and per adaptive
     # re-plan) while inferring nothing the jobs do not already filter on explicitly.
     "spark.sql.constraintPropagation.enabled": "false",
+    # Streaming state (latest tick per symbol and bucket) lives in RocksDB on executors' local
+    # disks rather than on the JVM heap, and is checkpointed incrementally. A stream restarted
+    # from an existing checkpoint keeps the provider recorded there.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
