@@ -50,3 +50,34 @@ def session_vwap(ticks: DataFrame, holidays: DataFrame) -> DataFrame:
         (F.col("_notional") / F.col("_volume")).alias("vwap"),
         "low", "high", "first_ts", "last_ts",
     )
+
+
+def tick_volume_check(stocks: DataFrame, ticks: DataFrame, holidays: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """Each stored quote against the tick stream on the New York date it was last written.
+
+    Per stored symbol with an ``updated_at``: the stored volume and price, the volume traded in
+    ticks over all sessions and in the regular session that date, the regular-session VWAP, and
+    ``volume_gap`` flagging a stored volume off the all-session tick volume by more than
+    ``tolerance`` (a fraction), or a stored volume with no traded ticks at all. Symbols match
+    exactly. The per-session statistics are reduced to one row per symbol and date (at most
+    three sessions each) before the join, which is on (symbol, date) with one stored row per
+    symbol."""
+    stats = session_vwap(ticks, holidays)
+    regular = F.col("session") == "regular"
+    daily = stats.groupBy("symbol", "trade_date").agg(
+        F.sum("volume").alias("tick_volume"),
+        F.sum(F.when(regular, F.col("volume"))).alias("regular_volume"),
+        F.max(F.when(regular, F.col("vwap"))).alias("regular_vwap"),
+    )
+    stored = stocks.where(F.col("updated_at").isNotNull()).select(
+        "symbol", F.to_date(F.from_utc_timestamp("updated_at", "America/New_York")).alias("trade_date"),
+        F.col("volume").alias("stored_volume"), F.col("price").alias("stored_price"))
+    joined = stored.join(daily, ["symbol", "trade_date"], "left")
+    tick_volume = F.coalesce(F.col("tick_volume"), F.lit(0)).cast("bigint")
+    off = F.abs(F.col("stored_volume") - tick_volume) > F.lit(tolerance) * tick_volume
+    gap = F.when(F.col("stored_volume").isNull(), F.lit(None).cast("boolean")).when(
+        tick_volume == 0, F.col("stored_volume") != 0).otherwise(off)
+    return joined.select(
+        "symbol", "trade_date", "stored_volume", "stored_price", tick_volume.alias("tick_volume"),
+        F.coalesce(F.col("regular_volume"), F.lit(0)).cast("bigint").alias("regular_volume"),
+        "regular_vwap", gap.alias("volume_gap"))

@@ -13,6 +13,13 @@ def session_vwap(spark, base):
     return T.session_vwap(t.quote_ticks, t.us_market_holidays)
 
 
+def tick_volume_check(spark, base, tolerance: float = 0.25):
+    """Stored day volumes and prices against the tick stream's traded volume and regular-session
+    VWAP on each row's New York write date, flagging volumes off by more than ``tolerance``."""
+    t = tables(spark, base)
+    return T.tick_volume_check(t.stocks, t.quote_ticks, t.us_market_holidays, tolerance)
+
+
 # Reference SQL (DuckDB dialect) for the tick jobs, used by the tests as an independent
 # statement of each result over the same tables.
 _NY = "(ts AT TIME ZONE 'America/New_York')"
@@ -39,3 +46,21 @@ SELECT symbol, trade_date, session, count(*) AS ticks,
   min(ts) AS first_ts, max(ts) AS last_ts
 FROM labelled WHERE session <> 'closed'
 GROUP BY symbol, trade_date, session"""
+
+TICK_VOLUME_CHECK_SQL = f"""
+WITH stats AS ({SESSION_VWAP_SQL}),
+daily AS (
+  SELECT symbol, trade_date, sum(volume) AS tick_volume,
+    sum(volume) FILTER (WHERE session = 'regular') AS regular_volume,
+    max(vwap) FILTER (WHERE session = 'regular') AS regular_vwap
+  FROM stats GROUP BY symbol, trade_date),
+stored AS (
+  SELECT symbol, CAST(updated_at AT TIME ZONE 'America/New_York' AS DATE) AS trade_date,
+    volume AS stored_volume, price AS stored_price
+  FROM stocks WHERE updated_at IS NOT NULL)
+SELECT s.symbol, s.trade_date, stored_volume, stored_price, coalesce(tick_volume, 0) AS tick_volume,
+  coalesce(regular_volume, 0) AS regular_volume, regular_vwap,
+  CASE WHEN stored_volume IS NULL THEN NULL
+       WHEN coalesce(tick_volume, 0) = 0 THEN stored_volume <> 0
+       ELSE abs(stored_volume - tick_volume) > 0.25 * tick_volume END AS volume_gap
+FROM stored s LEFT JOIN daily d ON d.symbol = s.symbol AND d.trade_date = s.trade_date"""

@@ -70,6 +70,7 @@ CASES = [
     (watch.watched_snapshot, watch.WATCHED_SNAPSHOT_SQL),
     (watch.stale_watchlists, watch.STALE_WATCHLISTS_SQL),
     (ticks.session_vwap, ticks.SESSION_VWAP_SQL),
+    (ticks.tick_volume_check, ticks.TICK_VOLUME_CHECK_SQL),
 ]
 
 JSON_COLUMNS = ("record", "raw")

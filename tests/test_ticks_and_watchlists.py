@@ -66,6 +66,25 @@ def test_session_vwap_matches_brute_force(spark):
     assert got[("aaa ", dt.date(2024, 3, 28), "regular")] == (1, 0, None)
 
 
+def test_tick_volume_check_flags_gaps(spark):
+    ticks = spark.createDataFrame(tick_rows(), SCHEMAS["quote_ticks"])
+    holidays = spark.createDataFrame([(dt.date(2024, 3, 29), "Good Friday")], SCHEMAS["us_market_holidays"])
+    written = dt.datetime(2024, 3, 28, 19, 30)
+    stocks = stocks_frame(spark, [
+        {"symbol": "AAA", "volume": 430, "price": 12.0, "updated_at": written},   # ticks traded 415 that day
+        {"symbol": "aaa ", "volume": 10, "updated_at": written},                   # no traded tick
+        {"symbol": "ZZZ", "volume": None, "updated_at": written},                  # nothing stored to check
+        {"symbol": "NEW", "volume": 5},                                            # never written: left out
+    ])
+    got = {r.symbol: r for r in T.tick_volume_check(stocks, ticks, holidays).collect()}
+    assert set(got) == {"AAA", "aaa ", "ZZZ"}
+    aaa = got["AAA"]
+    assert (aaa.tick_volume, aaa.regular_volume, aaa.regular_vwap, aaa.volume_gap) == (415, 400, 11.5, False)
+    assert got["aaa "].volume_gap is True and got["aaa "].tick_volume == 0
+    assert got["ZZZ"].volume_gap is None
+    assert T.tick_volume_check(stocks, ticks, holidays, tolerance=0.01).where("symbol = 'AAA'").first().volume_gap
+
+
 def watchlist_frames(spark):
     # Made-up user ids and entries.
     lists = spark.createDataFrame([
