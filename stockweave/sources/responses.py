@@ -217,16 +217,18 @@ def daily_bars(responses: DataFrame) -> DataFrame:
     results = F.try_variant_get(v, "$.results", "array<variant>")
     usable = parsed.where(usable_status(F.col("http_status")) & (J.text(v, "status") == "OK") & results.isNotNull())
     recs = usable.select("trade_date", "seq", F.posexplode(results).alias("pos", "rec"))
+    keyed = recs.select("trade_date", J.text(F.col("rec"), "T").alias("symbol"), "seq", "pos", "rec").where(
+        F.col("symbol").isNotNull() & (F.col("symbol") != "") & F.col("trade_date").isNotNull())
+    # Only the winning record of each (trade_date, symbol) is typed, after the exchange.
+    won = _pick_latest(keyed, ["trade_date", "symbol"])
     r = F.col("rec")
-    typed = recs.select(
-        "trade_date", J.text(r, "T").alias("symbol"), "seq", "pos",
+    return won.select(
+        "trade_date", "symbol",
         *[J.number(r, src).alias(out) for out, src in BAR_FIELDS.items()],
         J.long_number(r, "t").alias("bar_time_ms"),
         J.long_number(r, "n").alias("num_trades"),
         F.to_json(r).alias("record"),
-    ).where(F.col("symbol").isNotNull() & (F.col("symbol") != "") & F.col("trade_date").isNotNull())
-    out = _pick_latest(typed, ["trade_date", "symbol"])
-    return out.select("trade_date", "symbol", *BAR_FIELDS.keys(), "bar_time_ms", "num_trades", "record")
+    )
 
 
 def ticker_listings(responses: DataFrame, max_pages: int | None = None) -> DataFrame:
