@@ -195,8 +195,12 @@ def screen_stats(results: DataFrame, source: str, checked: DataFrame | None = No
 
 
 def export_results(ranked: DataFrame, source) -> DataFrame:
-    """One JSON text per result row with every column (NULLs written as null) plus source."""
+    """One JSON text per result row with every column (NULLs written as null) plus source.
+
+    Instants are written in ISO 8601 with all six fractional digits and the offset, so the
+    stored microseconds survive the export."""
     src = source if isinstance(source, Column) else F.lit(source)
     cols = [c for c in ranked.columns if c != "source"]
-    body = F.to_json(F.struct(*[F.col(c) for c in cols], src.alias("source")), {"ignoreNullFields": "false"})
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
+    body = F.to_json(F.struct(*[F.col(c) for c in cols], src.alias("source")), options)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "symbol", body.alias("json"))

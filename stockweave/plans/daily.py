@@ -166,7 +166,7 @@ BAR_CHANGE_PERCENT_SQL = f"""
 SELECT trade_date, symbol, {_change_sql('close', 'previous_close', 'open')} AS change_percent FROM ({_ATTACHED_SQL})"""
 
 BAR_ROWS_SQL = f"""
-SELECT symbol, CAST(NULL AS VARCHAR) AS name, close AS price, open, high, low, close,
+SELECT trade_date, symbol, CAST(NULL AS VARCHAR) AS name, close AS price, open, high, low, close,
   CAST(trunc(volume) AS BIGINT) AS volume, {_change_sql('close', 'previous_close', 'open')} AS change_percent,
   TIMESTAMPTZ '2024-03-28 19:30:00+00' AS updated_at, CAST(NULL AS DOUBLE) AS market_cap
 FROM ({_ATTACHED_SQL}) WHERE close IS NOT NULL AND close <> 0 AND NOT isnan(close)"""
