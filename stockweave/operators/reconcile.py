@@ -161,7 +161,9 @@ def merge_providers(responses: DataFrame, writer: str = "refresh") -> DataFrame:
     # the primary record lacks fundamentals.
     use_f = ~has_p & col("has_f")
     use_r = has_p & lacks & col("has_r")
-    gated = w.where(has_p | use_f | use_r).select(
+    # Some vendor must count: has_p | use_f | use_r, which is has_p | has_f since the profile
+    # counts only beside a primary record. Stated on the record flags, the filter needs no field.
+    gated = w.where(has_p | col("has_f")).select(
         *KEYS, "p", F.when(use_f, col("f")).alias("f"), F.when(use_r, col("r")).alias("r"),
         has_p.alias("_p"), use_f.alias("_f"), use_r.alias("_r"),
         "p_rec", F.when(use_f, col("f_rec")).alias("f_rec"), F.when(use_r, col("r_rec")).alias("r_rec"))
