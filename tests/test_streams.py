@@ -85,3 +85,37 @@ def test_session_cadence_resumes_from_its_checkpoint(spark):
     winners = {(r[0], r[1]): r[4] for r in got}
     assert winners[("AAA", at(8))] == 2 and winners[("AAA", at(13, 30))] == 8
     assert winners[("AAA", at(20))] == 9 and winners[("AAA", at(20, 30))] == 10
+
+
+def test_snapshot_stream_resumed_equals_one_pass(spark, data_root):
+    from stockweave.streaming import snapshot as SS
+
+    source = f"{data_root}/sf0.01"
+    responses = spark.read.parquet(f"{source}/provider_responses.parquet")
+    order = responses.groupBy("run_id").agg(F.min("seq").alias("first")).orderBy("first").collect()
+    early = [r.run_id for r in order[: len(order) // 2]]
+
+    def folder_with(parts):
+        folder = tempfile.mkdtemp(prefix="stockweave-stream-test-")
+        for name in ("stocks", "us_market_holidays", "stock_tickers"):
+            spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+        for part in parts:
+            part.coalesce(1).write.mode("append").parquet(f"{folder}/provider_responses.parquet")
+        return folder
+
+    first_half = responses.where(F.col("run_id").isin(*early))
+    second_half = responses.where(~F.col("run_id").isin(*early))
+
+    one_pass = SS.stream_snapshot(spark, folder_with([responses]))
+
+    folder = folder_with([first_half])
+    state = tempfile.mkdtemp(prefix="stockweave-stream-state-")
+    ck, out = f"{state}/checkpoint", f"{state}/output"
+    SS.stream_snapshot(spark, folder, checkpoint=ck, output=out)
+    second_half.coalesce(1).write.mode("append").parquet(f"{folder}/provider_responses.parquet")
+    resumed = SS.stream_snapshot(spark, folder, checkpoint=ck, output=out)
+
+    expected = sorted(map(repr, one_pass.collect()))
+    assert sorted(map(repr, resumed.collect())) == expected
+    stored = sorted(map(repr, spark.read.parquet(f"{source}/stocks.parquet").collect()))
+    assert expected != stored
