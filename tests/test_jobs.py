@@ -1,10 +1,13 @@
-"""Jobs that write or expose results, checked by exact round trips and independent SQL."""
+"""Jobs that write or expose results, and the flagship screen, checked by exact round trips,
+independent SQL and a brute-force computation."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +62,26 @@ def test_sql_surface_answers_like_the_reports(spark, data_root, scale):
     assert_matches_sql(spark.sql("SELECT * FROM get_new_symbols()"), con, reports.NEW_SYMBOLS_SQL)
     assert_matches_sql(spark.sql("SELECT * FROM get_watchlist_symbols()"), con, reports.WATCHLIST_SYMBOLS_SQL)
     assert_matches_sql(spark.sql("SELECT * FROM get_update_stats()"), con, reports.UPDATE_STATS_SQL)
+
+
+def _momentum_brute_force(rows, limit=250):
+    """The flagship screen by hand: strict bounds (a missing value fails), then the change bound
+    where a missing, NaN or zero change passes; by symbol, first ``limit``."""
+    def number(v):
+        return v is not None and not (isinstance(v, float) and math.isnan(v))
+
+    kept = [r for r in rows
+            if number(r["price"]) and 5 <= r["price"] <= 150
+            and number(r["volume"]) and r["volume"] >= 10000
+            and (not number(r["change_percent"]) or r["change_percent"] == 0 or r["change_percent"] >= 2)]
+    kept.sort(key=lambda r: r["symbol"].encode("utf-8"))
+    return [(i + 1, r["symbol"]) for i, r in enumerate(kept[:limit])]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_momentum_screen_matches_brute_force(spark, data_root, scale):
+    base = f"{data_root}/{scale}"
+    rows = pq.read_table(f"{base}/stocks.parquet").to_pylist()
+    got = [(r["rank"], r["symbol"]) for r in screening.momentum_screen(spark, base).orderBy("rank").collect()]
+    assert got == _momentum_brute_force(rows)
+    assert got
