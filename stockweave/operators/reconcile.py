@@ -240,3 +240,28 @@ def refresh_summary(responses: DataFrame) -> DataFrame:
     req = F.coalesce(F.col("requested"), F.lit(0)).cast("bigint")
     upd = F.coalesce(F.col("updated"), F.lit(0)).cast("bigint")
     return out.select("run_id", req.alias("requested"), upd.alias("updated"), (req - upd).alias("failed"))
+
+
+def vendor_coverage(responses: DataFrame, writer: str = "refresh") -> DataFrame:
+    """Per run with a primary response: symbols wanted, merged rows fed by each vendor, rows
+    merged and priced, and wanted symbols no counted vendor returned (``unmatched``).
+
+    Built from the per-(run, symbol) merge, so each count is one partially aggregated
+    ``groupBy('run_id')`` over rows already reduced to one per run and symbol."""
+    runs = responses.where(F.col("provider") == "primary").select("run_id").distinct()
+    wanted = wanted_symbols(responses).groupBy("run_id").agg(F.count(F.lit(1)).alias("_wanted"))
+    merged = merge_providers(responses, writer)
+    priced = F.col("symbol").isNotNull() & (F.col("symbol") != "") & truthy(F.col("price"))
+    per_run = merged.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("_merged"),
+        *[F.count_if(F.array_contains("sources", v)).alias(f"_{v}") for v in ("primary", "fallback", "profile")],
+        F.count_if(priced).alias("_priced"))
+    out = runs.join(wanted, "run_id", "left").join(per_run, "run_id", "left")
+
+    def n(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    return out.select("run_id", n("_wanted").alias("wanted"), n("_primary").alias("primary"),
+                      n("_fallback").alias("fallback"), n("_profile").alias("profile"),
+                      n("_merged").alias("merged"), n("_priced").alias("priced"),
+                      (n("_wanted") - n("_merged")).alias("unmatched"))

@@ -33,6 +33,12 @@ def merge_providers(spark, base, writer: str = "refresh"):
     return Q.merge_providers(tables(spark, base).provider_responses, writer).drop("raw")
 
 
+def vendor_coverage(spark, base, writer: str = "refresh"):
+    """Per run: symbols wanted, how many merged rows each vendor fed, rows merged and priced, and
+    wanted symbols no vendor returned, for watching vendor gaps and fallback use."""
+    return Q.vendor_coverage(tables(spark, base).provider_responses, writer)
+
+
 def priced_rows(spark, base, writer: str = "refresh"):
     """Merged quotes with a symbol and a truthy price."""
     return Q.priced_rows(Q.merge_providers(tables(spark, base).provider_responses, writer)).drop("raw")
@@ -213,3 +219,24 @@ FROM (SELECT DISTINCT run_id FROM provider_responses WHERE provider = 'primary'
 
 
 globals().update(_reference_sql())
+
+VENDOR_COVERAGE_SQL = f"""
+WITH runs AS (SELECT DISTINCT run_id FROM provider_responses WHERE provider = 'primary'),
+wanted AS (
+  SELECT run_id, count(*) AS wanted FROM (
+    SELECT DISTINCT run_id, s AS symbol
+    FROM (SELECT run_id, unnest(requested_symbols) AS s FROM provider_responses WHERE provider = 'primary')
+    WHERE s IS NOT NULL AND s <> '')
+  GROUP BY run_id),
+merged AS (
+  SELECT run_id, count(*) AS merged,
+    count(*) FILTER (WHERE list_contains(sources, 'primary')) AS primary_rows,
+    count(*) FILTER (WHERE list_contains(sources, 'fallback')) AS fallback_rows,
+    count(*) FILTER (WHERE list_contains(sources, 'profile')) AS profile_rows
+  FROM ({MERGE_PROVIDERS_SQL}) GROUP BY run_id),
+priced AS (SELECT run_id, count(*) AS priced FROM ({PRICED_ROWS_SQL}) GROUP BY run_id)
+SELECT r.run_id, coalesce(w.wanted, 0) AS wanted, coalesce(m.primary_rows, 0) AS "primary",
+  coalesce(m.fallback_rows, 0) AS fallback, coalesce(m.profile_rows, 0) AS profile,
+  coalesce(m.merged, 0) AS merged, coalesce(p.priced, 0) AS priced,
+  coalesce(w.wanted, 0) - coalesce(m.merged, 0) AS unmatched
+FROM runs r LEFT JOIN wanted w USING (run_id) LEFT JOIN merged m USING (run_id) LEFT JOIN priced p USING (run_id)"""

@@ -51,6 +51,7 @@ CASES = [
     (quotes.provenance, quotes.PROVENANCE_SQL),
     (quotes.quote_rows, quotes.QUOTE_ROWS_SQL),
     (quotes.refresh_summary, quotes.REFRESH_SUMMARY_SQL),
+    (quotes.vendor_coverage, quotes.VENDOR_COVERAGE_SQL),
     (calendar.exchange_time, calendar.EXCHANGE_TIME_SQL),
     (calendar.previous_trading_day, calendar.PREVIOUS_TRADING_DAY_SQL),
     (calendar.market_closed, calendar.MARKET_CLOSED_SQL),
