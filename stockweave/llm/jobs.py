@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockweave.llm import maxscore, neardup, packing, pagetext
+from stockweave.llm import language, maxscore, neardup, packing, pagetext, quality, repeats, toxicity
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -37,3 +38,31 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """For every twentieth vector, the 20 vectors of the whole table with the highest inner product."""
     vectors = table(spark, base, "embeddings")
     return maxscore.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20, scale=64.0)
+
+
+def text_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, told by models of the four fifths that are not held out."""
+    docs = table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return language.identify(docs, docs.where(~held_out)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "accepted")
+
+
+def text_quality(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is good text, learned from three quarters of the labels."""
+    docs, held_out = table(spark, base, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scores = quality.quality_scores(docs, docs.where(~held_out), table(spark, base, "labels"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def text_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is toxic, and its toxic passages, learned from four fifths of the labels."""
+    docs, held_out = table(spark, base, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scores = toxicity.toxicity(docs, docs.where(~held_out), table(spark, base, "labels"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that stand elsewhere too, as a digest."""
+    left = repeats.without_repeats(table(spark, base, "documents").select("doc_id", "text"), length=400)
+    return left.select("row.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

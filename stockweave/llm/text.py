@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockweave.session import new_output_dir
@@ -29,6 +30,10 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# 0 white space, 1 letters and digits, 2 other signs.
+BYTE_KIND = np.full(256, 2, dtype=np.uint8)
+BYTE_KIND[[9, 10, 11, 12, 13, 32]] = 0
+BYTE_KIND[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
 
@@ -84,6 +89,18 @@ class Texts:
         starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         return starts, ends, np.searchsorted(self.bounds, starts, side="right") - 1
 
+    def tokens(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and document of every word and every run of other signs."""
+        kind = BYTE_KIND[self.data]
+        edge = np.ones(len(kind) + 1, dtype=bool)
+        edge[1:-1] = kind[1:] != kind[:-1]
+        edge[self.bounds] = True
+        at = np.flatnonzero(edge)
+        starts, ends = at[:-1], at[1:]
+        real = kind[starts] > 0
+        starts, ends = starts[real], ends[real]
+        return starts, ends, np.searchsorted(self.bounds, starts, side="right") - 1
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
         """A 64-bit hash of the bytes of each span; ``fold`` maps bytes first (to lower case, say)."""
         up, down = _power_tables(len(self.data) + 1)
@@ -134,3 +151,34 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     path = new_output_dir(spark, kind)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """(text, label) of about ``most`` labelled documents at most, drawn by a hash of their id.
+
+    Only the drawn ids are sent to the documents, so their number bounds what is broadcast. A document
+    with several labels has the highest; rows without id or label do not count. Of near copies with one
+    label few are left, so that a much-copied text does not pass its chance words off as a pattern."""
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
+    share = min(1.0, most / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    # Rows that repeat an id are one document.
+    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id").agg(
+        F.coalesce(F.min("text"), F.lit("")).alias("text"), F.first("label").alias("label"))
+
+    def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        least = []
+        for _, _, texts in slices(batch.column("text")):
+            starts, ends, doc = texts.words()
+            word, low = texts.hashes(starts, ends, LOWER_ASCII), np.zeros(len(texts), dtype=np.uint64)
+            if len(word):
+                first = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
+                pair = mix(word + np.uint64(3) * np.r_[word[1:], word[:1]])
+                low[doc[first]] = np.minimum.reduceat(pair, first)
+            least.append(low)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(least).view(np.int64)), batch.column("text"), batch.column("label")],
+                                          ["sketch", "text", "label"])
+
+    # The least hash of a text's word pairs is, as often as not, that of its near copies too.
+    return map_batches(rows, "sketch long, text string, label double", sketch).groupBy("sketch", "label").agg(
+        F.min("text").alias("text")).select("text", "label")
