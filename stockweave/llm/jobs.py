@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockweave.llm import language, maxscore, neardup, packing, pagetext, quality, repeats, toxicity
+from stockweave.llm import language, leaks, maxscore, neardup, packing, pagetext, quality, repeats, toxicity
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -57,8 +57,8 @@ def text_quality(spark: SparkSession, base: str) -> DataFrame:
 def text_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """How likely every document is toxic, and its toxic passages, learned from four fifths of the labels."""
     docs, held_out = table(spark, base, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    scores = toxicity.toxicity(docs, docs.where(~held_out), table(spark, base, "labels"))
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+    scores = toxicity.toxicity(docs.select("doc_id", "text"), docs.where(~held_out), table(spark, base, "labels"))
+    return scores.select("row.doc_id", "score", "passages").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
 
 
 def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
@@ -66,3 +66,9 @@ def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     left = repeats.without_repeats(table(spark, base, "documents").select("doc_id", "text"), length=400)
     return left.select("row.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def leaked_items(spark: SparkSession, base: str) -> DataFrame:
+    """Every benchmark item that a document holds, word for word or edited, and where it stands."""
+    found = leaks.leaks(table(spark, base, "documents").select("doc_id", "text"), table(spark, base, "benchmark"))
+    return found.where("size(leaks) > 0").select("row.doc_id", F.inline("leaks"))

@@ -130,25 +130,25 @@ def judge(texts: Texts, known: Lexicon) -> tuple[np.ndarray, tuple[np.ndarray, .
 
 
 def toxicity(docs: DataFrame, learn_from: DataFrame, labels: DataFrame, label: str = "toxic") -> DataFrame:
-    """(doc_id, score, passages) of every document, from its whole text alone.
+    """``row`` (all columns of ``docs``), score and passages of every document, from its whole text alone.
 
     score is the probability that the document is toxic; passages lists every significant toxic passage
     in order, as struct(start, length, sum) with byte positions in the UTF-8 text. Learns from documents
     of ``learn_from`` that ``labels`` (doc_id, ``label``) covers, about MOST_LABELLED at most. Null and
     empty texts have no passages and the score of clean text. Repeated rows and null ids are scored each;
-    other columns are ignored; an empty table gives an empty table."""
+    an empty table gives an empty table."""
     known = learn(labelled_sample(learn_from, labels, label, MOST_LABELLED))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("sum", pa.float64())]))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores, found = [], [[] for _ in range(batch.num_rows)]
-        for first, _, texts in slices(batch.column("text")):
+        for first, _, texts in slices(batch.column("row").field("text")):
             score, passages = judge(texts, known)
             scores.append(score)
             for doc, start, end, total in zip(*(x.tolist() for x in passages)):
                 found[first + doc].append({"start": start - int(texts.bounds[doc]), "length": end - start, "sum": total})
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(scores)), pa.array(found, kind)],
-                                          ["doc_id", "score", "passages"])
+        return pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.concatenate(scores)), pa.array(found, kind)],
+                                          ["row", "score", "passages"])
 
-    return map_batches(docs.select("doc_id", "text"),
-                       "doc_id long, score double, passages array<struct<start:long,length:long,sum:double>>", work)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    return map_batches(rows, f"row {rows.schema['row'].dataType.simpleString()}, score double, passages array<struct<start:long,length:long,sum:double>>", work)
