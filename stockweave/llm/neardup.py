@@ -157,10 +157,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = stored(signed_documents(docs, width), "signatures")
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "print_1", "print_2").agg(
         F.min("doc_id").alias("rep"), F.min_by("bands", "doc_id").alias("bands"))
+    # Counts that are joined back to their rows are written first: a join of two stored tables can split
+    # a hot key among tasks, one on top of an aggregation cannot.
+    classes = stored(classes, "signatures")
     bands = classes.select("rep", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     draw = F.xxhash64("rep")
     buckets = bands.groupBy("band").agg(F.min(F.struct(draw.alias("u"), "rep", "n")).alias("c"), F.count("*").alias("size"))
     buckets = buckets.where("size > 1").select("band", "size", F.col("c.rep").alias("centre"), F.col("c.n").alias("centre_n"))
+    buckets = stored(buckets, "buckets")
     members = stored(bands.join(buckets, "band"), "candidates")
 
     alike = f"100 * least(n, centre_n) >= {percent} * greatest(n, centre_n)"
@@ -174,8 +178,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         known = members.join(groups, members.rep == groups.node, "left").select(
             "band", "size", "rep", "n", F.coalesce("component", "rep").alias("group")).where("size > 2")
         mixed = known.groupBy("band").agg(
-            F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        left = stored(known.join(mixed.select("band"), "band", "left_semi"), "candidates")
+            F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
+        mixed = stored(mixed, "buckets")
+        left = stored(known.join(mixed, "band", "left_semi"), "candidates")
         largest = left.agg(F.max("size")).first()[0] or 0
         if not largest:
             break
