@@ -234,6 +234,8 @@ def repeat_covers(docs: DataFrame, length: int) -> DataFrame:
     texts = windows.groupBy("key1", "key2").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("runs").alias("runs"))
     runs = stored(texts.select("key1", "key2", "doc_id", "copies", F.inline("runs")), "stretches")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("times"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("times > 1")
+    # Written first: a join of two stored tables can split a hot anchor among tasks.
+    anchors = stored(anchors, "anchors")
     again = stored(runs.join(anchors, "anchor"), "stretches")
     cover = [F.col("key1"), F.col("key2"), F.col("at").alias("start"), (F.col("at") + F.col("n") + (length - 1)).alias("end")]
     # A text with copies is repeated from end to end; a stretch whose anchor never stands otherwise, too.
@@ -244,6 +246,7 @@ def repeat_covers(docs: DataFrame, length: int) -> DataFrame:
     wholes = stored(wholes.select("anchor", "whole", (F.col("times") > 1).alias("many"), "one.*"), "stretches")
     found = found.union(mixed.join(wholes.where("many").select("anchor", "whole"), ["anchor", "whole"]).select(*cover))
     parts = wholes.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_STRETCHES).cast("int").alias("parts"))
+    parts = stored(parts, "anchors")
     wanted = wholes.join(parts, "anchor").withColumn("part", F.pmod("whole", "parts").cast("int"))
     wanted = wanted.groupBy("key1", "key2", "doc_id").agg(F.collect_list(F.struct("anchor", "whole", "many", "part", "parts", "at", "n")).alias("runs"))
     null = F.lit(-(1 << 62))
