@@ -148,10 +148,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     repeat a doc_id are returned each; a null doc_id stays a row without links. Other columns of
     ``docs`` are ignored. An empty table gives an empty table.
 
-    Documents with equal sets are collapsed by aggregation first. Within a band's bucket, members
-    are compared with one centre, then, where a bucket still holds several components, with 16
-    times as many centres each round, and only across components. So large groups of copies cost
-    about one comparison per member, yet every candidate pair is either compared or already joined.
+    Documents with equal sets are collapsed by aggregation first. Every document is then compared
+    with one centre, the bucket mate that shares most bands with others. Where a bucket still holds
+    several components, its members are compared with its own centre, then with 16 times as many
+    members each round, and only across components. So large groups of copies cost about one
+    comparison per member, yet every candidate pair is either compared or already joined.
     """
     docs = docs.select("doc_id", "text")
     signed = stored(signed_documents(docs, width), "signatures")
@@ -161,37 +162,42 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # a hot key among tasks, one on top of an aggregation cannot.
     classes = stored(classes, "signatures")
     bands = classes.select("rep", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
-    draw = F.xxhash64("rep")
-    buckets = bands.groupBy("band").agg(F.min(F.struct(draw.alias("u"), "rep", "n")).alias("c"), F.count("*").alias("size"))
-    buckets = buckets.where("size > 1").select("band", "size", F.col("c.rep").alias("centre"), F.col("c.n").alias("centre_n"))
-    buckets = stored(buckets, "buckets")
-    members = stored(bands.join(buckets, "band"), "candidates")
+    buckets = stored(bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    members = bands.join(buckets, "band")
+    # A document that shares its bands with most others is close to what a group has in common.
+    shared = stored(members.groupBy("rep").agg(F.sum("size").alias("shared")), "buckets")
+    members = stored(members.join(shared, "rep"), "candidates")
+    centre = F.max(F.struct("shared", "rep", "n")).alias("c")
+    centres = stored(members.groupBy("band").agg(centre).select("band", "c"), "buckets")
 
     alike = f"100 * least(n, centre_n) >= {percent} * greatest(n, centre_n)"
-    pairs = members.where(f"rep <> centre and {alike}").select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b"))
-    found = stored(verified(pairs.distinct(), docs, width, percent), "near-links")
-    groups, centres = components(found), 1
-    largest = members.agg(F.max("size")).first()[0] or 0
-    while largest > max(centres, 2):
-        centres *= 16
+    pair = [F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")]
+    first = members.join(centres, "band").groupBy("rep", "n").agg(F.max("c").alias("c")).select(
+        "rep", "n", F.col("c.rep").alias("centre"), F.col("c.n").alias("centre_n"))
+    tested = stored(first.where(f"rep <> centre and {alike}").select(*pair).distinct(), "tested")
+    found = stored(verified(tested, docs, width, percent), "near-links")
+    groups, each, largest = components(found), 0, 2
+    while largest > each:
         # What is left to compare: buckets whose members lie in several components.
         known = members.join(groups, members.rep == groups.node, "left").select(
-            "band", "size", "rep", "n", F.coalesce("component", "rep").alias("group")).where("size > 2")
-        mixed = known.groupBy("band").agg(
-            F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band")
-        mixed = stored(mixed, "buckets")
+            "band", "size", "rep", "n", F.coalesce("component", "rep").alias("group"))
+        mixed = stored(known.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band"), "buckets")
         left = stored(known.join(mixed, "band", "left_semi"), "candidates")
         largest = left.agg(F.max("size")).first()[0] or 0
         if not largest:
             break
-        chosen = left.where(F.pmod(draw, F.lit(1 << 30)) < F.lit(float(centres << 30)) / F.col("size")).select(
-            "band", F.col("rep").alias("centre"), F.col("n").alias("centre_n"), F.col("group").alias("centre_group"))
-        pairs = left.join(chosen, "band").where(f"group <> centre_group and {alike}").select(
-            F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")).distinct()
+        if each:
+            chosen = left.where(F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) < F.lit(float(each << 30)) / F.col("size"))
+        else:
+            chosen = left.join(centres.select("band", F.col("c.rep").alias("rep")), ["band", "rep"])
+        chosen = chosen.select("band", F.col("rep").alias("centre"), F.col("n").alias("centre_n"), F.col("group").alias("centre_group"))
+        pairs = left.join(chosen, "band").where(f"group <> centre_group and {alike}").select(*pair).distinct()
+        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "tested")
         links = stored(verified(pairs, docs, width, percent), "near-links")
         if not links.isEmpty():
             found = found.union(links)
             groups = components(found)
+        tested, each = tested.union(pairs), max(16, each * 16)
     groups = groups.withColumnRenamed("node", "rep")
     named = classes.select("n_shingles", "print_1", "print_2", "rep").join(groups, "rep", "left").select(
         "n_shingles", "print_1", "print_2", F.coalesce("component", "rep").alias("component_id"))
