@@ -59,6 +59,8 @@ LABELLED = [
     (0, 0, 200, 0.2, 3, 1.0, 2, 1.0, 1), (0, 0, 30, 0.0, 2, 1.0, 0, 0.0, 1), (0, 0, 16, 0.0, 0, 0.0, 0, 0.0, 1),
     (0, 0, 6, 0.0, 2, 1.0, 70, 0.0, 1), (0, 0, 3, 0.0, 90, 0.0, 70, 0.0, 1), (0, 0, 9, 0.0, 0, 0.0, 45, 0.0, 1),
     (0, 0, 5, 0.0, 60, 0.1, 24, 0.0, 1), (0, 0, 7, 0.0, 0, 0.0, 30, 0.0, 1),
+    (0, 0, 50, 0.0, 0, 0.0, 1, 1.0, 1), (0, 0, 35, 0.0, 0, 0.0, 0, 0.0, 1), (0, 0, 100, 0.0, 1, 1.0, 1, 1.0, 1),
+    (0, 0, 25, 0.1, 1, 1.0, 1, 1.0, 1), (0, 0, 40, 0.0, 12, 0.0, 5, 0.5, 1), (0, 0, 60, 0.0, 4, 0.0, 4, 0.0, 1),
     (0, 0, 2, 1.0, 0, 0.0, 2, 1.0, 0), (0, 0, 3, 1.0, 90, 0.0, 60, 0.0, 0), (0, 0, 40, 0.9, 60, 0.0, 3, 1.0, 0),
     (0, 0, 60, 0.8, 2, 1.0, 2, 1.0, 0), (0, 0, 12, 0.7, 30, 0.1, 50, 0.0, 0),
     (0, 0, 4, 0.0, 2, 1.0, 2, 1.0, 0), (0, 0, 5, 0.0, 80, 0.0, 0, 0.0, 0), (0, 0, 3, 0.0, 3, 0.0, 4, 0.0, 0),
