@@ -70,7 +70,9 @@ def bar_rows(changed: DataFrame, as_of) -> DataFrame:
 
 
 def daily_summary(bars: DataFrame, valid: DataFrame, rows: DataFrame, trade_date=None) -> DataFrame:
-    """Counts per trade date: bars received, universe size, processed, updated, skipped, errors."""
+    """Counts per trade date: bars received, universe size, processed, updated, skipped, errors.
+
+    A given ``trade_date`` has its row even if no bar came for it."""
     day = bars_for(bars, trade_date)
     flagged = day.join(valid.withColumn("_listed", F.lit(True)), "symbol", "left")
     per_day = flagged.groupBy("trade_date").agg(
@@ -79,7 +81,11 @@ def daily_summary(bars: DataFrame, valid: DataFrame, rows: DataFrame, trade_date
         F.count_if(F.col("_listed").isNotNull() & truthy(F.col("close"))).alias("updated"),
     )
     universe = valid.agg(F.count(F.lit(1)).alias("universe_size"), F.lit(1).alias("_one"))
-    out = per_day.withColumn("_one", F.lit(1)).join(universe, "_one", "left")
+    if trade_date is None:
+        out = per_day.withColumn("_one", F.lit(1)).join(universe, "_one", "left")
+    else:
+        asked = universe.withColumn("trade_date", F.lit(trade_date).cast("date"))
+        out = asked.join(per_day, "trade_date", "left").fillna(0, ["bars_received", "processed", "updated"])
     return out.select(
         "trade_date", F.col("bars_received").cast("bigint"), F.col("universe_size").cast("bigint"),
         F.col("processed").cast("bigint"), F.col("updated").cast("bigint"),

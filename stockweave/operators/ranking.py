@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockweave.session import new_output_dir
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
@@ -31,10 +33,14 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", start: i
     partition comes from ``monotonically_increasing_id`` (partition id in the upper bits, the
     row's index in the lower 33), and each partition's starting offset from a per-partition
     count. Only the per-partition counts (one row per partition) are combined in one place.
-    ``order`` must be total (end in a unique column) so that both uses of the sorted rows agree.
+    The sorted rows are written once and read back, so that the counts and the ranks see the same
+    partitions. ``order`` should be total (end in a unique column), or tied rows rank by chance.
     """
+    spark, path = df.sparkSession, new_output_dir(df.sparkSession, "ranks")
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_pid", F.shiftright("_mid", 33))
+    ordered.write.parquet(path)
+    ordered = spark.read.schema(ordered.schema).parquet(path)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -135,10 +135,11 @@ def cached_rows(stocks: DataFrame, symbols: DataFrame | None, bounds: Bounds, re
 
 def cache_misses(stocks: DataFrame, symbols: DataFrame, bounds: Bounds, realtime: bool = False, as_of=None,
                  cap: int | None = None) -> DataFrame:
-    """Listed symbols with no cached row; a stored row that failed the bounds is a miss."""
+    """Listed symbols with no cached row; a stored row that failed the bounds is a miss.
+
+    ``cap`` limits the stored lookup alone: symbols past it are misses."""
     cached = cached_rows(stocks, symbols, bounds, realtime, as_of, cap)
-    wanted = symbols if cap is None else symbols.where(F.col("pos") < cap)
-    return first_positions(wanted).join(cached.select("symbol"), "symbol", "left_anti").select("pos", "symbol")
+    return first_positions(symbols).join(cached.select("symbol"), "symbol", "left_anti").select("pos", "symbol")
 
 
 def discover_candidates(universe: DataFrame, limit: int = 250, bounds: Bounds = Bounds()) -> DataFrame:

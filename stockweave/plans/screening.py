@@ -8,12 +8,14 @@ explicit step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockweave.operators import screen as S
+from stockweave.operators.ranking import global_rank, top_k
 from stockweave.operators.reconcile import SCREEN_SENDS, enrich_symbols
 from stockweave.operators.snapshot import upsert
 from stockweave.plans.common import DEFAULT_AS_OF, latest_run, tables, write_new
@@ -58,28 +60,44 @@ def _finish(t, source, cached, enriched, bounds, limit, positions, checked, writ
     ranked = S.limit_results(filtered, limit, positions).withColumn("source", F.lit(source))
     stats = S.screen_stats(ranked, source, checked, enriched)
     empty = cached.limit(0)
+    if write:
+        stats.write.mode("errorifexists").parquet(new_output_dir(spark, "reports/screen"))
     return ScreenRequest(source, cached, enriched if enriched is not None else empty, combined, ranked, stats,
                          snapshot)
 
 
 def default_symbol_list(responses: DataFrame, run_id: str) -> DataFrame:
-    """The symbol list a screen run asked about: its vendor candidate list, in order."""
-    return R.candidate_symbols(responses).where(F.col("run_id") == run_id).select("pos", "symbol")
+    """The symbols a screen run asked the primary vendor about, in order (``pos``, ``symbol``)."""
+    asked = responses.where((F.col("run_id") == run_id) & (F.col("provider") == "primary") & F.col("requested_symbols").isNotNull())
+    # One row per request, without its body; only the lists' lengths are summed up in order.
+    earlier = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    asked = asked.select("requested_symbols", F.coalesce(F.sum(F.size("requested_symbols")).over(earlier), F.lit(0)).alias("before"))
+    return asked.select("before", F.posexplode("requested_symbols").alias("at", "symbol")).select(
+        (F.col("before") + F.col("at")).cast("int").alias("pos"), "symbol")
 
 
-def request_symbols(spark, base, run_id=None, symbols: DataFrame | None = None, bounds: S.Bounds = NO_BOUNDS,
+def symbol_list(spark, responses: DataFrame, run_id: str | None, symbols: Sequence[str] | DataFrame | None) -> DataFrame:
+    """A caller's symbols as (pos, symbol): a list, a DataFrame of that shape, or a run's own list."""
+    if symbols is None:
+        return default_symbol_list(responses, run_id or latest_run(responses, "screen", "primary"))
+    if isinstance(symbols, DataFrame):
+        return symbols
+    return spark.createDataFrame(list(enumerate(symbols)), "pos int, symbol string")
+
+
+def request_symbols(spark, base, run_id=None, symbols: Sequence[str] | DataFrame | None = None, bounds: S.Bounds = NO_BOUNDS,
                     limit: int = 250, realtime: bool = False, as_of=DEFAULT_AS_OF, write: bool = True,
                     max_symbols: int | None = MAX_LIST_SYMBOLS) -> ScreenRequest:
     """Screen a symbol list: stored rows of the list passing the strict screen (fresh ones in
-    realtime mode), plus vendor-enriched misses (every listed symbol in realtime mode)."""
+    realtime mode), plus vendor-enriched misses (every listed symbol in realtime mode).
+
+    ``max_symbols`` limits the stored lookup; every other listed symbol is enriched."""
     t = tables(spark, base)
     pr = t.provider_responses
-    rid = run_id or latest_run(pr, "screen")
-    listed = symbols if symbols is not None else default_symbol_list(pr, rid)
-    if max_symbols is not None:
-        listed = listed.where(F.col("pos") < max_symbols)
-    cached = S.cached_rows(t.stocks, listed, bounds, realtime, as_of)
-    wanted = S.first_positions(listed) if realtime else S.cache_misses(t.stocks, listed, bounds, False, as_of)
+    rid = run_id or latest_run(pr, "screen", "primary")
+    listed = symbol_list(spark, pr, rid, symbols)
+    cached = S.cached_rows(t.stocks, listed, bounds, realtime, as_of, max_symbols)
+    wanted = S.first_positions(listed) if realtime else S.cache_misses(t.stocks, listed, bounds, False, as_of, max_symbols)
     enriched = _enriched_rows(pr, rid, wanted, as_of)
     source = "realtime" if realtime else "hybrid"
     return _finish(t, source, cached, enriched, bounds, limit, listed, listed, write, spark)
@@ -95,11 +113,12 @@ def request_market(spark, base, run_id=None, bounds: S.Bounds = NO_BOUNDS, limit
     matched = S.screen_lenient(cached, bounds)
     if not realtime and matched.limit(limit).count() >= limit:
         return _finish(t, "cache", cached, None, bounds, limit, None, None, False, spark)
-    rid = run_id or latest_run(pr, "screen", "candidates")
-    latest = None
-    if rid is not None:
-        latest = (pr.where((F.col("run_id") == rid) & (F.col("provider") == "candidates"))
-                  .orderBy(F.col("seq").desc()).select("http_status").first())
+    rid = run_id or latest_run(pr, "screen", "candidates") or latest_run(pr, "screen")
+    if rid is None:
+        # No run to enrich from: the stored matches are all there is.
+        return _finish(t, "cache", cached, None, bounds, limit, None, None, False, spark)
+    latest = (pr.where((F.col("run_id") == rid) & (F.col("provider") == "candidates"))
+              .orderBy(F.col("seq").desc()).select("http_status").first())
     if latest is None:
         candidates = S.discover_candidates(t.vendor_universe, limit, bounds)
     elif not (latest["http_status"] is not None and 200 <= latest["http_status"] <= 299):
@@ -115,9 +134,10 @@ def request_market(spark, base, run_id=None, bounds: S.Bounds = NO_BOUNDS, limit
 
 
 def screen_symbols(spark, base, run_id=None, bounds: S.Bounds = NO_BOUNDS, limit: int = 250,
-                   realtime: bool = False, as_of=DEFAULT_AS_OF):
-    """Screen the latest screen run's symbol list; enriched rows are written to a new snapshot."""
-    req = request_symbols(spark, base, run_id, None, bounds, limit, realtime, as_of)
+                   realtime: bool = False, as_of=DEFAULT_AS_OF, symbols: Sequence[str] | DataFrame | None = None):
+    """Screen ``symbols``, or the latest screen run's list; enriched rows are written to a new
+    snapshot and the request's statistics to a report beside it."""
+    req = request_symbols(spark, base, run_id, symbols, bounds, limit, realtime, as_of)
     return req.results.select(*RESULT_COLUMNS)
 
 
@@ -135,17 +155,25 @@ def screen_stats(spark, base, run_id=None, bounds: S.Bounds = NO_BOUNDS, limit:
 
 
 def combine_results(spark, base, run_id=None, as_of=DEFAULT_AS_OF):
-    """Cached and enriched rows of the latest list screen, one per symbol."""
-    req = request_symbols(spark, base, run_id, as_of=as_of, write=False)
-    return req.combined.select("symbol", "origin", "price", "change_percent", "volume", "updated_at",
+    """The latest list screen's stored rows and all rows its run enriched, one per symbol."""
+    return _run_rows(spark, base, run_id, as_of)[0].select("symbol", "origin", "price", "change_percent", "volume", "updated_at",
                                "name", "market_cap", "shares_float", "relative_volume", "open", "high", "low",
                                "close")
 
 
+def _run_rows(spark, base, run_id, as_of):
+    t = tables(spark, base)
+    pr = t.provider_responses
+    rid = run_id or latest_run(pr, "screen", "primary")
+    listed = default_symbol_list(pr, rid)
+    enriched = enrich_symbols(pr, "screen", rid, as_of).drop("run_id", "writer", "sent")
+    return S.combine_results(S.cached_rows(t.stocks, listed, NO_BOUNDS, False, as_of), enriched), listed
+
+
 def limit_results(spark, base, run_id=None, limit: int = 250, as_of=DEFAULT_AS_OF):
     """The ranked, limited rows of the latest list screen."""
-    req = request_symbols(spark, base, run_id, limit=limit, as_of=as_of, write=False)
-    return req.results.select("rank", "symbol", "origin")
+    rows, listed = _run_rows(spark, base, run_id, as_of)
+    return S.limit_results(rows, limit, listed).select("rank", "symbol", "origin")
 
 
 def export_results(spark, base, run_id=None, as_of=DEFAULT_AS_OF):
@@ -177,25 +205,27 @@ def discover_candidates(spark, base, limit: int = 250, bounds: S.Bounds = NO_BOU
     return S.discover_candidates(tables(spark, base).vendor_universe, limit, bounds)
 
 
-def lookup_symbols(spark, base, run_id=None, cap: int | None = None):
-    """Stored quotes of the latest screen run's symbol list."""
+def lookup_symbols(spark, base, run_id=None, cap: int | None = None, symbols: Sequence[str] | DataFrame | None = None):
+    """Stored quotes of ``symbols``, or of the latest screen run's list."""
     t = tables(spark, base)
     pr = t.provider_responses
-    return S.lookup_symbols(t.stocks, default_symbol_list(pr, run_id or latest_run(pr, "screen")), cap)
+    return S.lookup_symbols(t.stocks, symbol_list(spark, pr, run_id, symbols), cap)
 
 
 def cache_misses(spark, base, run_id=None, bounds: S.Bounds = NO_BOUNDS, realtime: bool = False,
-                 as_of=DEFAULT_AS_OF):
-    """Symbols of the latest screen run's list with no stored row passing the strict screen."""
+                 as_of=DEFAULT_AS_OF, symbols: Sequence[str] | DataFrame | None = None):
+    """Symbols of ``symbols``, or of the latest screen run's list, with no stored row passing the strict screen."""
     t = tables(spark, base)
     pr = t.provider_responses
-    listed = default_symbol_list(pr, run_id or latest_run(pr, "screen"))
-    return S.cache_misses(t.stocks, listed, bounds, realtime, as_of)
+    return S.cache_misses(t.stocks, symbol_list(spark, pr, run_id, symbols), bounds, realtime, as_of)
 
 
-def momentum_screen(spark, base, limit: int = 250):
-    """Stored quotes priced 5 to 150 with at least 10,000 shares traded and up at least 2 %."""
-    t = tables(spark, base)
-    bounds = S.Bounds(price_min=5, price_max=150, volume_min=10000, change_min=2)
-    rows = S.screen_lenient(S.screen_strict(t.stocks, bounds), bounds).withColumn("origin", F.lit("cached"))
-    return S.limit_results(rows, limit).select("rank", "symbol", "price", "change_percent", "volume", "market_cap")
+def momentum_screen(spark, base, limit: int | None = None):
+    """Stored quotes priced 5 to 150 with at least 10,000 shares traded and up at least 2 %.
+
+    The strongest movers rank first; all matches are returned unless ``limit`` asks for a top list."""
+    rows = tables(spark, base).stocks.where(
+        "price between 5 and 150 and volume >= 10000 and change_percent >= 2 and not isnan(price) and not isnan(change_percent)")
+    order = [F.desc("change_percent"), F.asc("symbol")]
+    ranked = global_rank(rows, order) if limit is None else top_k(rows, order, limit)
+    return ranked.withColumn("rank", F.col("rank").cast("int")).select("rank", "symbol", "price", "change_percent", "volume", "market_cap")

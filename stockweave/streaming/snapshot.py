@@ -22,7 +22,7 @@ from stockweave.operators.reports import delta_symbols
 from stockweave.operators.snapshot import latest_by_key, upsert
 from stockweave.plans.common import tables
 from stockweave.sources.tables import STOCKS_COLUMNS, SCHEMAS
-from stockweave.streaming.common import read_stream, run_available, stream_dirs
+from stockweave.streaming.common import path_exists, read_stream, run_available, stream_dirs
 
 
 def batch_updates(responses: DataFrame) -> DataFrame:
@@ -56,10 +56,9 @@ class SnapshotLog:
         return f"{self.folder}/snapshots/batch={batch_id}"
 
     def latest_batch(self, before: int | None = None):
-        try:
-            manifest = self.spark.read.schema("batch_id bigint").parquet(f"{self.folder}/manifest")
-        except Exception:
-            return None
+        if not path_exists(self.spark, f"{self.folder}/manifest"):
+            return None  # nothing written yet; a manifest that can't be read raises
+        manifest = self.spark.read.schema("batch_id bigint").parquet(f"{self.folder}/manifest")
         if before is not None:
             manifest = manifest.where(F.col("batch_id") < before)
         row = manifest.agg(F.max("batch_id")).first()

@@ -64,18 +64,17 @@ def test_sql_surface_answers_like_the_reports(spark, data_root, scale):
     assert_matches_sql(spark.sql("SELECT * FROM get_update_stats()"), con, reports.UPDATE_STATS_SQL)
 
 
-def _momentum_brute_force(rows, limit=250):
-    """The flagship screen by hand: strict bounds (a missing value fails), then the change bound
-    where a missing, NaN or zero change passes; by symbol, first ``limit``."""
+def _momentum_brute_force(rows):
+    """The flagship screen by hand: a missing or NaN value fails every bound; strongest movers first."""
     def number(v):
         return v is not None and not (isinstance(v, float) and math.isnan(v))
 
     kept = [r for r in rows
             if number(r["price"]) and 5 <= r["price"] <= 150
             and number(r["volume"]) and r["volume"] >= 10000
-            and (not number(r["change_percent"]) or r["change_percent"] == 0 or r["change_percent"] >= 2)]
-    kept.sort(key=lambda r: r["symbol"].encode("utf-8"))
-    return [(i + 1, r["symbol"]) for i, r in enumerate(kept[:limit])]
+            and number(r["change_percent"]) and r["change_percent"] >= 2]
+    kept.sort(key=lambda r: (-r["change_percent"], r["symbol"].encode("utf-8")))
+    return [(i + 1, r["symbol"]) for i, r in enumerate(kept)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
