@@ -35,14 +35,18 @@ def add_watchlist_entries(watchlists: DataFrame, entries: DataFrame, as_of) -> D
     ``created_at = as_of``.
 
     Repeated anonymous requests for a symbol are counted (a map-side combined aggregation)
-    and numbered from that count, so their ids differ without ordering rows inside a group."""
+    and numbered on from those already stored with the same stamp, so their ids differ without
+    ordering rows inside a group."""
     stamp = F.lit(as_of).cast("timestamp")
     named = entries.where(F.col("user_id").isNotNull()).select("user_id", "symbol").distinct()
     new_named = named.join(watchlists.select("user_id", "symbol").where(F.col("user_id").isNotNull()),
                            ["user_id", "symbol"], "left_anti").withColumn("_copy", F.lit(1))
+    stored = watchlists.where(F.col("user_id").isNull() & (F.col("created_at") == stamp)).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("_old"))
     anonymous = (entries.where(F.col("user_id").isNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+                 .join(stored, "symbol", "left").withColumn("_old", F.coalesce("_old", F.lit(0)))
                  .select(F.lit(None).cast("string").alias("user_id"), "symbol",
-                         F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy")))
+                         F.explode(F.sequence((F.col("_old") + 1).cast("int"), (F.col("_old") + F.col("_n")).cast("int"))).alias("_copy")))
     added = new_named.unionByName(anonymous).select(
         entry_id(F.col("user_id"), F.col("symbol"), stamp, F.col("_copy")).alias("id"),
         "user_id", "symbol", stamp.alias("created_at"))

@@ -74,8 +74,8 @@ def load_daily_bars(spark, base, as_of=DEFAULT_AS_OF, force: bool = False, trade
     """Apply one trading day's bars to the snapshot, gated on the calendar of ``as_of``.
 
     On a New York weekend or holiday (unless ``force``) the snapshot is returned unchanged.
-    An empty universe fails the job. The new snapshot is written to a new folder; ``summary``,
-    when given, receives the day's counts as a DataFrame under ``daily_summary``."""
+    An empty universe fails the job. The new snapshot is written to a new folder and the day's
+    counts as a report, which ``summary``, when given, receives under ``daily_summary``."""
     t = tables(spark, base)
     stocks = t.stocks
     if not force and is_closed_instant(spark, as_of, t.us_market_holidays):
@@ -87,8 +87,9 @@ def load_daily_bars(spark, base, as_of=DEFAULT_AS_OF, force: bool = False, trade
     bars = _bars(t)
     changed = D.with_bar_change(D.attach_previous_close(D.bars_in_universe(bars, valid, day), D.previous_closes(stocks)))
     rows = D.bar_rows(changed, as_of)
+    report = write_new(D.daily_summary(bars, valid, rows, day), spark, "reports/daily_summary")
     if summary is not None:
-        summary["daily_summary"] = D.daily_summary(bars, valid, rows, day)
+        summary["daily_summary"] = report
     new = upsert(stocks, rows.drop("trade_date"), DAILY_SENDS, STOCKS_COLUMNS)
     return write_new(new, spark, "snapshots/daily")
 

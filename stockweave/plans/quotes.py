@@ -109,13 +109,15 @@ def run_updates(responses, runs):
 
 def refresh_full(spark, base, force: bool = False, summary: dict | None = None):
     """Apply every landed refresh run, in run order, to the snapshot; runs that started on a
-    New York weekend or holiday are skipped unless ``force``."""
+    New York weekend or holiday are skipped unless ``force``. Each run's counts are written as a
+    report; ``summary``, when given, receives it."""
     t = tables(spark, base)
-    pr = t.provider_responses
+    pr = t.provider_responses.where(F.col("run_id").startswith("refresh"))
     runs = refresh_runs(pr, t.us_market_holidays, force)
     updates = run_updates(pr, runs)
+    report = write_new(Q.refresh_summary(pr).join(runs.select("run_id"), "run_id", "left_semi"), spark, "reports/refresh_summary")
     if summary is not None:
-        summary["refresh_summary"] = Q.refresh_summary(pr).join(runs.select("run_id"), "run_id", "left_semi")
+        summary["refresh_summary"] = report
     new = upsert(t.stocks, updates, Q.REFRESH_SENDS, STOCKS_COLUMNS)
     return write_new(new, spark, "snapshots/refresh_full")
 
@@ -132,8 +134,9 @@ def refresh_delta(spark, base, run_id: str | None = None, as_of=DEFAULT_AS_OF, f
     rid = run_id or latest_run(pr, "refresh", "primary")
     wanted = delta_symbol_list(stocks, n).select("symbol")
     rows = Q.enrich_symbols(pr, "refresh", rid, as_of).join(wanted, "symbol", "left_semi")
+    report = write_new(Q.refresh_summary(pr.where(F.col("run_id") == rid)), spark, "reports/refresh_summary")
     if summary is not None:
-        summary["refresh_summary"] = Q.refresh_summary(pr.where(F.col("run_id") == rid))
+        summary["refresh_summary"] = report
     new = upsert(stocks, rows, Q.REFRESH_SENDS, STOCKS_COLUMNS)
     return write_new(new, spark, "snapshots/refresh_delta")
 

@@ -51,11 +51,13 @@ def constraint_violations(spark, base, quarantine: dict | None = None):
 
 def bulk_load(spark, base, as_of=DEFAULT_AS_OF, rejected: dict | None = None):
     """The snapshot plus new rows for unambiguous vendor symbols it lacks; symbols whose
-    vendor entries disagree are reported (under ``rejected['bulk_load']``) and not loaded."""
+    vendor entries disagree are not loaded but written as a report, which ``rejected``, when
+    given, receives."""
     t = tables(spark, base)
     new_rows, bad = K.bulk_load_rows(t.vendor_universe, t.stocks, as_of)
+    report = write_new(bad, spark, "reports/bulk_load")
     if rejected is not None:
-        rejected["bulk_load"] = bad
+        rejected["bulk_load"] = report
     from stockweave.sources.tables import STOCKS_COLUMNS
 
     return write_new(t.stocks.select(*STOCKS_COLUMNS).unionByName(new_rows), spark, "snapshots/bulk_load")

@@ -53,8 +53,9 @@ def sync_tickers(spark, base, run_id: str | None = None, max_pages: int | None =
     t = tables(spark, base)
     rid = run_id or latest_run(t.provider_responses, "tickers", "listings")
     listings, rows = _run_rows(t, rid, max_pages)
+    report = write_new(T.ticker_summary(listings, rows), spark, "reports/ticker_summary")
     if summary is not None:
-        summary["ticker_summary"] = T.ticker_summary(listings, rows)
+        summary["ticker_summary"] = report
     return write_new(upsert_ticker_rows(t.stock_tickers, rows), spark, "tickers/sync")
 
 

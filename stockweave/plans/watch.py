@@ -28,10 +28,12 @@ def trending_entries(watchlists, stocks, k: int = 5):
     return named.unionByName(anonymous)
 
 
-def add_watchlist_entries(spark, base, as_of=DEFAULT_AS_OF, k: int = 5):
-    """Add the current top gainers to every watching user's list, skipping pairs they have."""
+def add_watchlist_entries(spark, base, as_of=DEFAULT_AS_OF, k: int = 5, entries=None):
+    """Add ``entries`` (a DataFrame of user_id, symbol), skipping pairs the users have; by default
+    the ``k`` current top gainers for every watching user."""
     t = tables(spark, base)
-    entries = trending_entries(t.watchlists, t.stocks, k)
+    if entries is None:
+        entries = trending_entries(t.watchlists, t.stocks, k)
     return W.add_watchlist_entries(t.watchlists, entries, as_of).select("user_id", "symbol", "created_at", "id")
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockweave.operators.ranking import global_rank
-from stockweave.plans import daily, screening
+from stockweave.operators.watchlists import add_watchlist_entries
+from stockweave.plans import daily, quotes, screening, snapshots, tickers, watch
 from stockweave.session import checkpoint_root
 from stockweave.streaming.snapshot import SnapshotLog
 
@@ -77,3 +78,22 @@ def test_an_unreadable_manifest_raises(spark, tmp_path):
     (tmp_path / "manifest" / "part-0.parquet").write_text("deliberately not a Parquet file")
     with pytest.raises(Exception):
         log.latest_batch()
+
+
+@pytest.mark.parametrize("job, kind", [
+    (quotes.refresh_full, "refresh_summary"), (quotes.refresh_delta, "refresh_summary"), (daily.load_daily_bars, "daily_summary"),
+    (tickers.sync_tickers, "ticker_summary"), (snapshots.bulk_load, "bulk_load")])
+def test_load_jobs_leave_a_report(spark, base, job, kind):
+    folder = f"{checkpoint_root(spark)}/reports/{kind}".removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert job(spark, base).count() > 0
+    (new,) = set(os.listdir(folder)) - before
+    assert spark.read.parquet(f"{folder}/{new}").count() >= (kind != "bulk_load")
+
+
+def test_anonymous_entries_added_twice_have_their_own_ids(spark, base):
+    entries = spark.createDataFrame([(None, "AAA"), (None, "AAA"), ("u1", "AAA")], "user_id string, symbol string")
+    once = watch.add_watchlist_entries(spark, base, entries=entries)
+    twice = add_watchlist_entries(once, entries, watch.DEFAULT_AS_OF)
+    added = twice.where("symbol = 'AAA'")
+    assert added.count() == 5 and added.select("id").distinct().count() == 5
