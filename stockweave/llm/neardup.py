@@ -7,11 +7,15 @@ once), which lowers the estimate's variance against plain MinHash, and a documen
 no later step can lower any slot: long documents need one or two steps.
 
 Signatures are cut into bands; documents that agree on a band are candidates. Candidates are
-compared on their full sets, so no false link survives.
+compared on their full sets, so no false link survives. In a large group of edited copies most
+candidates are nearly, but not quite, similar enough; they are told apart by what each changed
+against a document they all resemble (see ``differences``), not by comparing them in pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -117,26 +121,87 @@ def signed_documents(docs: DataFrame, width: int) -> DataFrame:
                        "doc_id long, n_shingles long, print_1 long, print_2 long, bands array<long>", work)
 
 
+def with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b, text_a, text_b) of pairs of document ids."""
+    text = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    return pairs.join(text, "a").join(text.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+
+
+def paired_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of rows of a batch as (number of rows, shingle keys of text_a, shingle keys of text_b).
+
+    Keys of both sides number the rows of the run alike, from 0."""
+    for first, end, left in slices(batch.column("text_a")):
+        keys = shingle_sets(left, width)
+        for at, to, right in slices(batch.column("text_b").slice(first, end - first)):
+            mine = keys[np.searchsorted(keys, np.uint64(at) << HASH_BITS):]
+            if to < 1 << DOC_BITS:
+                mine = mine[:np.searchsorted(mine, np.uint64(to) << HASH_BITS)]
+            yield to - at, mine - (np.uint64(at) << HASH_BITS), shingle_sets(right, width)
+
+
+def per_row(keys: np.ndarray, rows: int) -> np.ndarray:
+    return np.bincount((keys >> HASH_BITS).astype(np.int64), minlength=rows)
+
+
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of document ids whose full shingle sets are at least ``percent`` % similar."""
-    text = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    both = pairs.join(text, "a").join(text.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         keep = []
-        for first, end, left in slices(batch.column("text_a")):
-            keys = shingle_sets(left, width)
-            for at, to, right in slices(batch.column("text_b").slice(first, end - first)):
-                other = shingle_sets(right, width) + (np.uint64(at) << HASH_BITS)
-                mine = keys[np.searchsorted(keys, np.uint64(at) << HASH_BITS):]
-                if to < 1 << DOC_BITS:
-                    mine = mine[:np.searchsorted(mine, np.uint64(to) << HASH_BITS)]
-                count = [np.bincount((k >> HASH_BITS).astype(np.int64) - at, minlength=to - at)
-                         for k in (mine, other, np.intersect1d(mine, other, assume_unique=True))]
-                keep.append(100 * count[2] >= percent * (count[0] + count[1] - count[2]))
+        for rows, mine, other in paired_sets(batch, width):
+            a, b, both = (per_row(k, rows) for k in (mine, other, np.intersect1d(mine, other, assume_unique=True)))
+            keep.append(100 * both >= percent * (a + b - both))
         return batch.select(["a", "b"]).filter(pa.array(np.concatenate(keep)))
 
-    return map_batches(both, "a long, b long", work)
+    return map_batches(with_texts(pairs, docs), "a long, b long", work)
+
+
+def differences(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """How document a differs from the reference b: (a, b, linked, size, weight, items).
+
+    ``items`` are shingles that only one of the two has, those of a first, in an order that all
+    documents with this reference share; ``size`` is their number. Let q = (100 - percent) / (100 + percent).
+    Sets X and Y are similar enough if and only if at most q (|X| + |Y|) shingles tell them apart, and
+    then their differences from any reference share at least (dX - q |X| + dY - q |Y|) / 2 items. ``weight`` is
+    a document's part of that sum, times 100 + percent. The bound is above 0 unless both are ``linked`` to the
+    reference. Items so late that no partner could share enough from there on are left out."""
+    whole, rest = 100 + percent, 100 - percent
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parts = []
+        for rows, mine, other in paired_sets(batch, width):
+            items = np.setxor1d(mine, other, assume_unique=True)
+            own = np.isin(items, mine, assume_unique=True)
+            items = items[np.lexsort((items, ~own, items >> HASH_BITS))]
+            n, reference, size = per_row(mine, rows), per_row(other, rows), per_row(items, rows)
+            linked, weight = whole * size <= rest * (n + reference), whole * size - rest * n
+            # The least that a partner must share: it has at most 100 / percent times as many shingles, and
+            # a linked document's partner is not linked.
+            least = np.where(linked, size * percent / whole, (weight - rest * n * 100 / percent) / (2 * whole))
+            keep = size - np.maximum(np.ceil(least - 1e-9), 1).astype(np.int64) + 1
+            keep = np.clip(keep, 0, size)
+            row = (items >> HASH_BITS).astype(np.int64)
+            place = np.arange(len(items)) - (np.cumsum(size) - size)[row]
+            items = (items & np.uint64((1 << int(HASH_BITS)) - 1)).view(np.int64)[place < keep[row]]
+            parts.append((linked, size, weight, keep, items))
+        linked, size, weight, keep, items = (np.concatenate(x) for x in zip(*parts))
+        lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(keep)].astype(np.int32)), pa.array(items))
+        return pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked), pa.array(size), pa.array(weight), lists],
+                                          ["a", "b", "linked", "size", "weight", "items"])
+
+    return map_batches(with_texts(pairs, docs), "a long, b long, linked boolean, size long, weight long, items array<long>", work)
+
+
+def alike_differences(changed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents whose differences from one reference can share enough for a link."""
+    items = changed.select("a", "b", "linked", "size", "weight", "group", F.posexplode("items").alias("place", "item")).select(
+        "b", "item", "a", "linked", "weight", "group", (F.col("size") - F.col("place")).alias("rest"))
+    items = stored(items, "differences")
+    one = items.where("not linked").drop("linked").toDF("b", "item", "x", "weight_x", "group_x", "rest_x")
+    return items.join(one, ["b", "item"]).where(
+        f"group <> group_x and {2 * (100 + percent)} * least(rest, rest_x) >= weight + weight_x").select(
+        F.least("a", "x").alias("a"), F.greatest("a", "x").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -149,10 +214,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     ``docs`` are ignored. An empty table gives an empty table.
 
     Documents with equal sets are collapsed by aggregation first. Every document is then compared
-    with one centre, the bucket mate that shares most bands with others. Where a bucket still holds
-    several components, its members are compared with its own centre, then with 16 times as many
-    members each round, and only across components. So large groups of copies cost about one
-    comparison per member, yet every candidate pair is either compared or already joined.
+    with one centre, the bucket mate that shares most bands with others, and where a bucket still holds
+    several components, with that bucket's own centre. Buckets that are still mixed then get a reference,
+    mostly one for a whole group of copies, and only documents that differ from it alike are compared. So
+    large groups cost a few comparisons per member, yet no candidate pair that can be a link is left out.
     """
     docs = docs.select("doc_id", "text")
     signed = stored(signed_documents(docs, width), "signatures")
@@ -172,32 +237,34 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     alike = f"100 * least(n, centre_n) >= {percent} * greatest(n, centre_n)"
     pair = [F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")]
-    first = members.join(centres, "band").groupBy("rep", "n").agg(F.max("c").alias("c")).select(
-        "rep", "n", F.col("c.rep").alias("centre"), F.col("c.n").alias("centre_n"))
+    first = stored(members.join(centres, "band").groupBy("rep", "n").agg(F.max("c").alias("c")).select(
+        "rep", "n", F.col("c.rep").alias("centre"), F.col("c.n").alias("centre_n")), "buckets")
     tested = stored(first.where(f"rep <> centre and {alike}").select(*pair).distinct(), "tested")
     found = stored(verified(tested, docs, width, percent), "near-links")
-    groups, each, largest = components(found), 0, 2
-    while largest > each:
-        # What is left to compare: buckets whose members lie in several components.
+
+    def mixed(groups: DataFrame) -> DataFrame:
+        """Members of buckets that lie in several components: what is left to compare."""
         known = members.join(groups, members.rep == groups.node, "left").select(
-            "band", "size", "rep", "n", F.coalesce("component", "rep").alias("group"))
-        mixed = stored(known.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("band"), "buckets")
-        left = stored(known.join(mixed, "band", "left_semi"), "candidates")
-        largest = left.agg(F.max("size")).first()[0] or 0
-        if not largest:
-            break
-        if each:
-            chosen = left.where(F.pmod(F.xxhash64("rep"), F.lit(1 << 30)) < F.lit(float(each << 30)) / F.col("size"))
-        else:
-            chosen = left.join(centres.select("band", F.col("c.rep").alias("rep")), ["band", "rep"])
-        chosen = chosen.select("band", F.col("rep").alias("centre"), F.col("n").alias("centre_n"), F.col("group").alias("centre_group"))
-        pairs = left.join(chosen, "band").where(f"group <> centre_group and {alike}").select(*pair).distinct()
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "tested")
-        links = stored(verified(pairs, docs, width, percent), "near-links")
-        if not links.isEmpty():
-            found = found.union(links)
-            groups = components(found)
-        tested, each = tested.union(pairs), max(16, each * 16)
+            "band", "rep", "n", F.coalesce("component", "rep").alias("group"))
+        several = known.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        return stored(known.join(stored(several.select("band"), "buckets"), "band", "left_semi"), "candidates")
+
+    left = mixed(components(found))
+    own = left.join(centres.select("band", F.col("c.rep").alias("rep")), ["band", "rep"]).select(
+        "band", F.col("rep").alias("centre"), F.col("n").alias("centre_n"), F.col("group").alias("centre_group"))
+    pairs = left.join(own, "band").where(f"group <> centre_group and {alike}").select(*pair).distinct()
+    pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "tested")
+    found, tested = found.union(stored(verified(pairs, docs, width, percent), "near-links")), tested.union(pairs)
+
+    # Buckets of two are settled. The reference of a larger one is the best centre of its own centre.
+    left = mixed(components(found))
+    reference = centres.select("band", F.col("c.rep").alias("rep")).join(first.select("rep", "centre"), "rep").select("band", "centre")
+    changed = left.join(reference, "band").where("rep <> centre").select(F.col("rep").alias("a"), F.col("centre").alias("b"), "group").distinct()
+    changed = stored(changed, "references")
+    changed = stored(differences(changed, docs, width, percent).join(changed, ["a", "b"]), "differences")
+    pairs = stored(alike_differences(changed, percent).join(tested, ["a", "b"], "left_anti"), "tested")
+    links = stored(verified(pairs, docs, width, percent), "near-links")
+    groups = components(found.union(changed.where("linked").select("a", "b")).union(links))
     groups = groups.withColumnRenamed("node", "rep")
     named = classes.select("n_shingles", "print_1", "print_2", "rep").join(groups, "rep", "left").select(
         "n_shingles", "print_1", "print_2", F.coalesce("component", "rep").alias("component_id"))

@@ -227,3 +227,24 @@ def test_empty_tables_give_empty_tables(spark):
                  pagetext.extract(spark.createDataFrame([], "page_id long, url string, html string")),
                  maxscore.top_k(*[spark.createDataFrame([], "vec_id long, embedding array<float>")] * 2)):
         assert made.count() == 0
+
+
+def test_links_of_copies_that_are_not_alike_to_their_centre_are_found(spark):
+    """Copies with few to very many edits, and pairs that share their edits: a link is never missed."""
+    r = random.Random(8)
+    base, texts = prose(r, 90).split(), []
+    for _ in range(150):
+        words = list(base)
+        for i in r.sample(range(90), r.randrange(1, 22)):
+            words[i] = f"e{r.randrange(10**6)}" if r.random() < 0.7 else ""
+        texts.append(" ".join(words))
+        if r.random() < 0.3:
+            texts.append(" ".join(words[r.randrange(4):] + ["end", f"e{r.randrange(10**6)}"]))
+    sets, group = [shingles(t, 2) for t in texts], list(range(len(texts)))
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert 10 < len(set(group)) < 140
+    rows = neardup.near_duplicates(documents(spark, texts), 2, 80).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, rows)) == list(enumerate(group))
