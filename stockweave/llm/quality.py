@@ -8,11 +8,10 @@ scoring is a sparse dot product per document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockweave.llm.text import LOWER_ASCII, Texts, labelled_sample, map_batches, mix, slices
 
@@ -94,14 +93,13 @@ def score(texts: Texts, weights: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame) -> np.ndarray:
     """Weights from a bounded set of (text, label): shards learn apart and are averaged."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if b.num_rows]
-        if rows:
-            rows = pa.Table.from_batches(rows)
-            made = fit(rows["text"], rows["label"].to_numpy()).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([made.tobytes()]), pa.array([rows.num_rows])], ["weights", "n"])
+    def run(rows: pa.Table) -> pa.Table:
+        made = fit(rows["text"], rows["label"].to_numpy()).astype(np.float32)
+        return pa.table({"weights": pa.array([made.tobytes()]), "n": pa.array([rows.num_rows])})
 
-    made = labelled.repartition(SHARDS, "text").mapInArrow(run, "weights binary, n long").collect()
+    # Shards are groups, not partitions: their number, and so what reaches the driver, is the same on any cluster.
+    shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS)).alias("shard")
+    made = labelled.select("text", "label", shard).groupBy("shard").applyInArrow(run, "weights binary, n long").collect()
     if not made:
         return np.zeros(WEIGHTS + 1, dtype=np.float32)
     return np.average([np.frombuffer(r["weights"], dtype=np.float32) for r in made], axis=0, weights=[r["n"] for r in made]).astype(np.float32)
