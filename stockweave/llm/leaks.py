@@ -1,10 +1,10 @@
-"""Benchmark items inside documents, exact or edited, by embedding edit distance into Hamming distance.
+"""Benchmark items inside documents, exact or edited, by shared pieces and exact edit distance.
 
-A random walk over a string (CGK) repeats characters by chance and moves on by chance, steered by the
-characters themselves. Two strings at a small edit distance fall back into step, so their walks differ in
-few places. Samples of those places, drawn again and again, are compared between an item and item-sized
-windows of a document; windows that agree on any sample are verified by their exact edit distance.
-Windows are opened where a document shares a few words in a row with the item.
+An item is cut into more short pieces than it may have edits. Each edit harms one piece at most, so an
+edited copy still holds a known number of them, all shifted by nearly the same distance. Counting pieces by
+their shift, all along each text, gives every place where a copy can stand. A lower bound of the edit
+distance, bit-parallel over 64 bytes of the item at a time, drops most chance places; the exact edit
+distance decides on the rest. No step can lose a copy within the limit.
 """
 
 from __future__ import annotations
@@ -17,62 +17,161 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.llm.text import LOWER_ASCII, Texts, map_batches, mix, slices
+from stockweave.llm.text import LOWER_ASCII, Texts, map_batches, slices
 
-SEED_WORDS = 3
-SAMPLE, RECALL = 4, 0.99
-# Share of walk places that may differ between an item and an edited copy of it.
-DIFFER = 0.65
-REPEATS = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - DIFFER) ** SAMPLE))
 # Items that a pass holds at a time, by their bytes; more items take more passes over the documents.
 PASS_BYTES = 16 << 20
-_SHARES = np.random.default_rng(11).random((REPEATS, SAMPLE))
-_END = 256  # what a walk reads behind the end
-_moves = np.zeros((0, _END + 1), dtype=np.int64)
-
-
-def moves(steps: int) -> np.ndarray:
-    """Whether walks move on, by step and character; the same for every string and machine."""
-    global _moves
-    if len(_moves) < steps:
-        _moves = np.random.default_rng(7).integers(0, 2, (1 << max(10, steps.bit_length()), _END + 1), dtype=np.int64)
-    return _moves
-
-
-def walks(data: np.ndarray, start: np.ndarray, end: np.ndarray, steps: int) -> np.ndarray:
-    """The characters that the walks over some strings show, one row per step and one column per string."""
-    at, move, shown = start.copy(), moves(steps), np.empty((steps, len(start)), dtype=np.int16)
-    padded = np.append(data, 0).astype(np.int16)
-    for step in range(steps):
-        char = np.where(at < end, padded[np.minimum(at, len(data))], _END)
-        shown[step] = char
-        at += move[step][char]
-    return shown
-
-
-def agree(data: np.ndarray, start: np.ndarray, end: np.ndarray, item: np.ndarray, items: Items) -> np.ndarray:
-    """Which strings show the same as their item at all places of at least one sample."""
-    out = np.zeros(len(start), dtype=bool)
-    size = np.diff(items.texts.bounds)[item]
-    order = np.argsort(size, kind="stable")
-    for some in np.array_split(order, max(1, len(order) // 512)):
-        if len(some):
-            shown = walks(data, start[some], end[some], 2 * int(size[some].max()))
-            # Samples are drawn as shares of the walk, which has two steps per character.
-            places = (_SHARES[:, :, None] * (2 * size[some])).astype(np.int64)
-            same = shown[places, np.arange(len(some))] == items.walks[items.first[item[some]] + places]
-            out[some] = same.all(axis=1).any(axis=0)
-    return out
-
-
-def distance(texts: Texts, item: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least edit distance from each string's item to any part of data[start:end], and where the part ends."""
+# Items whose pieces are counted together, by number and bytes, and bytes of text at a time.
+GROUP_ITEMS, GROUP_BYTES, STEP_BYTES = 256, 1 << 16, 1 << 18
+# Longest piece in bytes, and shifts that are counted as one.
+LONGEST, SHIFTS = 7, 16
+SLOT_BITS = 18
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_ONE = np.uint64(1)
+
+
+def slots(data: np.ndarray, width: int) -> np.ndarray:
+    """A table slot for every ``width`` bytes in a row."""
+    size = max(0, len(data) - width + 1)
+    gram = data[:size].astype(np.uint64)
+    for k in range(1, width):
+        gram <<= np.uint64(8)
+        gram |= data[k:size + k]
+    gram *= _ODD
+    gram >>= np.uint64(64 - SLOT_BITS)
+    return gram.view(np.int64)
+
+
+def piece_width(size: int, most: int) -> int:
+    """Longest pieces of which an item keeps some, and if it can a fair share, after ``most`` edits."""
+    spare = max(1, size // 24)
+    return next((w for w in range(LONGEST, 0, -1) if size // w >= most + spare), 0) or next(w for w in range(LONGEST, 0, -1) if size // w > most)
+
+
+@dataclass
+class Group:
+    """Items with pieces of one width, by rising size."""
+
+    width: int
+    items: np.ndarray
+    size: np.ndarray
+    bins: np.ndarray  # how many bins of shifts a copy can touch
+    need: np.ndarray  # pieces that every copy holds
+    first: np.ndarray  # by slot: its first piece
+    count: np.ndarray
+    item: np.ndarray  # by piece: place of its item in the group
+    offset: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Texts, most: np.ndarray, width: int, items: np.ndarray) -> Group:
+        size = np.diff(texts.bounds)[items]
+        pieces = size // width
+        item = np.repeat(np.arange(len(items)), pieces)
+        offset = (np.arange(len(item)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * width
+        slot = np.concatenate([slots(texts.doc(i), width)[:n * width:width] for i, n in zip(items, pieces)])
+        order, count = np.argsort(slot, kind="stable"), np.bincount(slot, minlength=1 << SLOT_BITS)
+        return cls(width, items, size, (most[items] + SHIFTS - 1) // SHIFTS + 1, pieces - most[items], np.cumsum(count) - count, count, item[order], offset[order])
+
+    def places(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(item, first shift, shifts) of every run of shifts at which a text has as many pieces as a copy."""
+        pad, n, most = -(-int(self.size[-1]) // SHIFTS) * SHIFTS, len(self.items), int(self.bins[-1])
+        found = []
+        for begin in range(0, len(data), STEP_BYTES):
+            slot = slots(data[begin:begin + STEP_BYTES + pad + most * SHIFTS], self.width)
+            hit = np.flatnonzero(self.count[slot])
+            each, slot = self.count[slot[hit]], slot[hit]
+            pick = np.repeat(self.first[slot] - np.cumsum(each) + each, each) + np.arange(each.sum())
+            row = (np.repeat(hit + pad, each) - self.offset[pick]) // SHIFTS
+            rows = (pad + STEP_BYTES + pad) // SHIFTS + 2 * most if begin + STEP_BYTES < len(data) else (pad + len(data) - begin) // SHIFTS + most
+            held = np.bincount(row * n + self.item[pick], minlength=rows * n).astype(np.int32).reshape(-1, n)
+            total = held.copy()
+            for k in range(1, most):
+                wide = np.searchsorted(self.bins, k, side="right")
+                total[:-k, wide:] += held[k:, wide:]
+            item, row = np.nonzero((total >= self.need).T)
+            # Places in a row are looked at together, up to eight.
+            at, new = np.arange(len(row)), np.ones(len(row), dtype=bool)
+            new[1:] = (np.diff(row) != 1) | (np.diff(item) != 0)
+            new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % 8 == 0
+            new = np.flatnonzero(new)
+            run = np.diff(np.r_[new, len(row)])
+            found.append((self.items[item[new]], row[new] * SHIFTS - pad + begin, (self.bins[item[new]] + run - 1) * SHIFTS))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+@dataclass
+class Items:
+    ids: np.ndarray
+    texts: Texts  # lower case
+    most: np.ndarray  # edits that a copy may have
+    groups: list[Group]
+
+    @classmethod
+    def of(cls, ids: list, texts: list[str], edits: float) -> Items:
+        joined = [t.encode().lower() for t in texts]
+        data = Texts(np.frombuffer(b"".join(joined), dtype=np.uint8), np.cumsum([0, *map(len, joined)]))
+        size = np.diff(data.bounds)
+        most = (edits * size).astype(np.int64)
+        width = np.array([piece_width(int(s), int(m)) for s, m in zip(size, most)])
+        groups, some = [], []
+        for i in np.lexsort((size, width)).tolist():
+            if some and (width[i] != width[some[0]] or len(some) == GROUP_ITEMS or size[some].sum() + size[i] > GROUP_BYTES):
+                groups.append(some)
+                some = []
+            some.append(i)
+        return cls(np.array(ids, dtype=object), data, most, [Group.of(data, most, int(width[g[0]]), np.array(g)) for g in [*groups, some]])
+
+
+def may_hold(items: Items, item: np.ndarray, data: np.ndarray, shift: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """Places whose text can hold their item: its parts of 64 bytes, each put where it fits best at these
+    shifts, need no more edits than allowed in all."""
+    texts, size, cost = items.texts, np.diff(items.texts.bounds)[item], np.zeros(len(item), dtype=np.int64)
+    before, behind = max(0, -int(shift.min())), max(0, int((shift + shifts + size).max()) + 64 - len(data))
+    data, shift = np.pad(data, (before, behind)), shift + before
+    left, offset = np.argsort(shifts, kind="stable"), 0
+    while (more := left[size[left] > offset]).size:
+        for some in np.array_split(more, -(-len(more) // 2048)):
+            length = np.minimum(64, size[some] - offset)
+            cost[some] += part_edits(texts, texts.bounds[item[some]] + offset, length, data, shift[some] + offset, shifts[some])
+        left, offset = left[cost[left] <= items.most[item[left]]], offset + 64
+    return left
+
+
+def part_edits(texts: Texts, first: np.ndarray, length: np.ndarray, data: np.ndarray, at: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """Least edit distance of parts of up to 64 bytes to any text at their shifts, bit-parallel (Myers)."""
+    # Bit k of same[part, c] tells whether byte k of the part is c.
+    same, line = np.zeros((len(first), 256), dtype=np.uint64), np.arange(len(first))
+    for k in range(int(length.max())):
+        char = texts.data[np.minimum(first + k, len(texts.data) - 1)]
+        same[line, char] |= (k < length).astype(np.uint64) << np.uint64(k)
+    same, line, top = same.ravel(), line * 256, (length - 1).astype(np.uint64)
+    up, down = np.full(len(first), ~np.uint64(0)), np.zeros(len(first), dtype=np.uint64)
+    now, best = length.copy(), length.copy()
+    for k in range(int((shifts + length).max())):
+        equal = same[line + data[np.minimum(at + k, len(data) - 1)]]
+        across = (((equal & up) + up) ^ up) | equal
+        more, less = down | ~(across | up), up & across
+        now += ((more >> top) & _ONE).view(np.int64) - ((less >> top) & _ONE).view(np.int64)
+        np.minimum(best, now, out=best)
+        more <<= _ONE
+        less <<= _ONE
+        equal |= down
+        up, down = less | ~(equal | more), more & equal
+    return best
+
+
+def distance(texts: Texts, item: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray, anchored: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Least edit distance from each string's item to any part of data[start:end], and where the part ends.
+
+    If ``anchored``, only parts that begin at the start count."""
     width, size = int((end - start).max()), np.diff(texts.bounds)[item]
     kind = np.int16 if width + int(size.max()) < 32_000 else np.int32
     at = start + np.arange(width)[:, None]
     text = np.where(at < end, data[np.minimum(at, len(data) - 1)], -1).astype(np.int16)
     column = np.arange(width + 1, dtype=kind)[:, None]
     cost, last = (np.zeros((width + 1, len(start)), dtype=kind) for _ in range(2))
+    if anchored:
+        cost += column
     for k in range(int(size.max())):
         char = texts.data[np.minimum(texts.bounds[item] + k, len(texts.data) - 1)].astype(np.int16)
         new = cost + kind(1)
@@ -86,93 +185,43 @@ def distance(texts: Texts, item: np.ndarray, data: np.ndarray, start: np.ndarray
     return last[best, np.arange(len(start))].astype(np.int64), start + best
 
 
-@dataclass
-class Items:
-    ids: np.ndarray
-    texts: Texts  # lower case
-    walks: np.ndarray  # what the items' own walks show, one after the other
-    first: np.ndarray  # where each begins
-    seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by words: sorted hash, item, byte offset
-
-    @classmethod
-    def of(cls, ids: list, texts: list[str]) -> Items:
-        joined = [t.encode().lower() for t in texts]
-        data = Texts(np.frombuffer(b"".join(joined), dtype=np.uint8), np.cumsum([0, *map(len, joined)]))
-        starts, ends, doc = data.words()
-        size = np.bincount(doc, minlength=len(data))
-        seeds = {}
-        for width in range(1, SEED_WORDS + 1):
-            own = size >= width if width == SEED_WORDS else size == width
-            seed, at = grams(data, starts, ends, doc, width)
-            keep = own[doc[at]]
-            order = np.argsort(seed[keep], kind="stable")
-            at = at[keep][order]
-            if len(at):
-                seeds[width] = seed[keep][order], doc[at], starts[at] - data.bounds[doc[at]]
-        size = np.diff(data.bounds)
-        shown = [walks(data.data, data.bounds[k:k + 1], data.bounds[k + 1:k + 2], 2 * int(size[k]))[:, 0] for k in range(len(data))]
-        return cls(np.array(ids, dtype=object), data, np.concatenate(shown), 2 * data.bounds[:-1], seeds)
-
-
-def grams(texts: Texts, starts: np.ndarray, ends: np.ndarray, doc: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first word of every ``width`` words in a row."""
-    word = texts.hashes(starts, ends, LOWER_ASCII)
-    if len(word) < width:
-        return word[:0], np.zeros(0, dtype=np.int64)
-    total = word[:len(word) - width + 1].copy()
-    for k in range(1, width):
-        total = mix(total + word[k:len(word) - width + 1 + k])
-    at = np.flatnonzero(doc[:len(total)] == doc[width - 1:])
-    return total[at], at
-
-
-def find(texts: Texts, items: Items, edits: float) -> list[tuple[int, int, int, int, int]]:
+def find(texts: Texts, items: Items) -> list[tuple[int, int, int, int, int]]:
     """(document, item, start, length, edit distance) of every item found in a document, once each."""
-    starts, ends, doc = texts.words()
-    docs, numbers, begins = [], [], []
-    for width, (seed, item, offset) in items.seeds.items():
-        have, word = grams(texts, starts, ends, doc, width)
-        low = np.minimum(np.searchsorted(seed, have), len(seed) - 1)
-        hit = np.flatnonzero(seed[low] == have)
-        if len(hit):
-            low, high = low[hit], np.searchsorted(seed, have[hit], side="right")
-            each = high - low
-            pick = np.repeat(low - np.r_[0, np.cumsum(each)[:-1]], each) + np.arange(each.sum())
-            first = np.repeat(word[hit], each)
-            docs.append(doc[first])
-            numbers.append(item[pick])
-            begins.append(np.maximum(starts[first] - offset[pick], texts.bounds[doc[first]]))
-    if not docs:
-        return []
-    rows = np.unique(np.stack([np.concatenate(numbers), np.concatenate(docs), np.concatenate(begins)]), axis=1)
-    data, found = LOWER_ASCII[texts.data], []
-    number, where, start = rows
-    stop = texts.bounds[where + 1]
-    size = np.diff(items.texts.bounds)
-    near = agree(data, start, np.minimum(start + size[number], stop), number, items)
-    number, where, start, stop = (x[near] for x in (number, where, start, stop))
-    most = (edits * size).astype(np.int64)[number]
-    order = np.argsort(size[number], kind="stable")
-    for part in np.array_split(order, -(-len(order) // 48)) if len(order) else ():
-        first = np.maximum(start[part] - most[part], texts.bounds[where[part]])
-        cost, finish = distance(items.texts, number[part], data, first, np.minimum(start[part] + size[number[part]] + most[part], stop[part]))
-        for k in np.flatnonzero(cost <= most[part]).tolist():
-            doc = int(where[part[k]])
-            found.append((doc, int(number[part[k]]), int(start[part[k]] - texts.bounds[doc]), int(finish[k] - start[part[k]]), int(cost[k])))
-    best = {}
-    for row in sorted(found, key=lambda r: (r[4], r[2])):
-        best.setdefault(row[:2], row)
-    return sorted(best.values())
+    data, size, best = LOWER_ASCII[texts.data], np.diff(items.texts.bounds), {}
+    backwards = Texts(items.texts.data[::-1], len(items.texts.data) - items.texts.bounds[::-1])
+    for group in items.groups if len(data) else ():
+        item, shift, shifts = group.places(data)
+        # A place can touch several documents; each is judged alone.
+        first = np.searchsorted(texts.bounds, np.maximum(shift, 0), side="right") - 1
+        docs = np.maximum(0, np.searchsorted(texts.bounds, np.minimum(shift + shifts + size[item], len(data)), side="left") - first)
+        doc = np.repeat(first - np.cumsum(docs) + docs, docs) + np.arange(docs.sum())
+        item, shift, shifts = (np.repeat(x, docs) for x in (item, shift, shifts))
+        start, end = np.maximum(shift, texts.bounds[doc]), np.minimum(shift + shifts + size[item], texts.bounds[doc + 1])
+        near = np.flatnonzero(end - start >= np.maximum(1, size[item] - items.most[item]))
+        if len(near):
+            near = near[may_hold(items, item[near], data, shift[near], shifts[near])]
+        for part in np.array_split(near, -(-len(near) // 48)) if len(near) else ():
+            cost, finish = distance(items.texts, item[part], data, start[part], end[part])
+            for k in np.flatnonzero(cost <= items.most[item[part]]).tolist():
+                place, row = (int(doc[part[k]]), int(item[part[k]])), (int(cost[k]), int(finish[k]), int(start[part[k]]))
+                best[place] = min(row, best.get(place, row))
+    found = []
+    for (doc, item), (cost, finish, start) in sorted(best.items()):
+        # Backwards from its end, the best part ends where it starts.
+        _, back = distance(backwards, np.array([len(size) - 1 - item]), data[::-1], np.array([len(data) - finish]), np.array([len(data) - start]), anchored=True)
+        begin = len(data) - int(back[0])
+        found.append((doc, item, begin - int(texts.bounds[doc]), finish - begin, cost))
+    return found
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:
     """``row`` (all columns of ``docs``) and ``leaks`` of every document: the benchmark items it holds.
 
     An item is found if its edit distance to some part of the whole text is at most ``edits`` times its
-    length (in bytes, A-Z in lower case). ``leaks`` is an array of struct(item_id, start, length, edits)
-    with the best place of each item. Null and blank items are never found, null and empty texts hold
-    none. Items of fewer than SEED_WORDS words are found where all their words stand. Repeated rows are
-    judged each; an empty table gives an empty table.
+    length (in bytes, A-Z in lower case), wherever words begin or end; ``edits`` is below 1. ``leaks`` is an
+    array of struct(item_id, start, length, edits) with the best place of each item. Null and blank items
+    are never found, null and empty texts hold none. Repeated rows are judged each; an empty table gives an
+    empty table.
 
     The items are sent to the workers in passes of bounded size, so there may be any number of them."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null and trim(text) <> ''").distinct()
@@ -185,12 +234,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFram
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).orderBy("item_id", "text").collect()
         if not rows:
             continue
-        held = Items.of([r["item_id"] for r in rows], [r["text"] for r in rows])
+        held = Items.of([r["item_id"] for r in rows], [r["text"] for r in rows], edits)
 
         def work(batch: pa.RecordBatch, held: Items = held) -> pa.RecordBatch:
             known = batch.column("leaks").to_pylist()
             for first, _, texts in slices(batch.column("row").field("text")):
-                for doc, item, start, length, cost in find(texts, held, edits):
+                for doc, item, start, length, cost in find(texts, held):
                     known[first + doc].append({"item_id": held.ids[item], "start": start, "length": length, "edits": cost})
             return pa.RecordBatch.from_arrays([batch.column("row"), pa.array(known, kind)], ["row", "leaks"])
 

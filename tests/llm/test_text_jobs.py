@@ -188,6 +188,19 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert found <= held and len(found) >= 19
 
 
+def test_leaks_are_found_wherever_edits_and_words_stand(spark):
+    r = random.Random(4)
+    item = prose(r, 30)
+    spread = " ".join(w[:2] + "x" + w[3:] if i % 3 == 1 else w for i, w in enumerate(item.split()))
+    dense = "".join("#" if i % 6 == 2 else c for i, c in enumerate(item))
+    unspaced = "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(40))  # made-up lines without spaces
+    texts = [prose(r, 90) + " " + spread + " " + prose(r, 90), prose(r, 9) + dense, unspaced[::-1] + unspaced + unspaced[5:20], prose(r, 300)]
+    rows = leaks.leaks(documents(spark, texts), spark.createDataFrame([(1, item), (2, unspaced)], "item_id int, text string"))
+    found = {(x.doc_id, x.item_id): x for x in rows.select("row.doc_id", F.inline("leaks")).collect()}
+    assert set(found) == {(0, "1"), (1, "1"), (2, "2")}
+    assert (found[2, "2"].start, found[2, "2"].length, found[2, "2"].edits) == (120, 120, 0) and found[0, "1"].edits == 10
+
+
 def test_classifiers_learn_and_take_odd_texts(spark):
     r = random.Random(2)
     texts = [prose(r, 60) + (" *** ### " * 9 if i % 3 == 0 else "") + (" vile rotten vile" if i % 4 == 0 else "") + " " + prose(r, 40) for i in range(600)]
