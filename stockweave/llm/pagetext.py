@@ -2,13 +2,15 @@
 
 A page is cut into blocks at its block-level tags. Each block is described by where it stands, its word
 count and link density, and those of its neighbours. A decision tree, trained on the labelled blocks
-below, tells main text from menus, notices, adverts and the like.
+below, tells main text from menus, notices, adverts and the like. Tags and names only hint at where a
+block stands: a hint that the page's running text speaks against is overruled.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,9 +24,10 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is no text of the page.
 HIDDEN = "script style template noscript textarea title select button svg math iframe object canvas audio video".split()
-# Elements that hold the article, and those that never do.
+# Elements that hold the article, those that never do, and those that do only if they wrap the whole page.
 MAIN = frozenset(["article", "main"])
-SIDE = frozenset("nav footer aside form dialog menu".split())
+SIDE = frozenset("nav footer aside menu".split())
+WRAPPERS = frozenset("form dialog".split())
 # Words in class, id or role that name a part of the page beside the article.
 SIDE_WORDS = ("ad ads adv advert advertisement advertising adverts sponsor sponsored promo promotion banner cookie cookies consent gdpr "
               "notice notices alert popup modal overlay newsletter subscribe subscription signup paywall sidebar side widget widgets related "
@@ -32,6 +35,15 @@ SIDE_WORDS = ("ad ads adv advert advertisement advertising adverts sponsor spons
               "navigational pagination pager toolbar footer masthead complementary contentinfo copyright legal disclaimer comment comments "
               "disqus reply replies responses discussion login search skip").split()
 
+# Running text: blocks of so many words at least, without those in links.
+RUNNING = 10
+# A part that holds more than this share of a page's running text is no part beside the main text.
+WRAPS = 0.9
+# Words of running text that can speak against a tag or name; on short pages a notice is soon the longest text.
+ENOUGH = 50
+# Stands for all parts that never hold the main text or that a page does not show.
+NEVER = 0
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
@@ -41,7 +53,7 @@ _SIDE_WORD = re.compile(r"(?<![^\W_])(?:" + "|".join(SIDE_WORDS) + r")(?![^\W_])
 _HIDES = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
-# Labelled blocks: place (1 in the article, 0 on a page without one, -1 outside it), beside (1 in a part
+# Labelled blocks: place (1 in the article, 0 on a page without one that holds its text, -1 outside it), beside (1 in a part
 # named as something else), words and link density of the block, of the one before and the one after;
 # then 1 for main text.
 LABELLED = [
@@ -96,15 +108,16 @@ def is_main(tree: tuple | int, block: tuple) -> int:
 
 
 def blocks(page: str) -> list[tuple[str, int, int, int]]:
-    """(text, words in links, in the article, beside it) of every text block, in page order."""
-    found, open_, text, linked, link = [], [("", 0, 0)], [], 0, 0
+    """(text, words in links, place, beside the main text) of every text block, in page order."""
+    # Open elements: tag, in the article, parts beside it that they stand in, and those of them told by name.
+    found, open_, text, linked, link, parts = [], [("", False, (), ())], [], 0, 0, 0
 
     def close() -> None:
         nonlocal text, linked
         if text:
             whole = _SPACE.sub(" ", "".join(text)).strip()
             if whole:
-                found.append((whole, linked, *open_[-1][1:]))
+                found.append((whole, linked, *open_[-1][1:3]))
         text, linked = [], 0
 
     def say(piece: str) -> None:
@@ -144,27 +157,48 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
         link = 0
         if open_[-1][0] == tag and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or open_[-1][0] == "p":
             open_.pop()
-        _, main, side = open_[-1]
+        _, main, side, named = open_[-1]
         rest = token["rest"]
+        if tag in MAIN:  # the name of what is around an article says nothing about it
+            side, named = tuple(p for p in side if p not in named), ()
         if tag in SIDE or tag == "header" and not main:
-            side = 1
+            side += NEVER,
+        elif tag in WRAPPERS:
+            parts += 1
+            side += parts,
         elif rest and tag not in ("html", "body"):
-            named = " ".join(filter(None, (x for m in _NAMED.finditer(rest) for x in m.groups())))
-            if named and _SIDE_WORD.search(named) or _HIDES.search(re.sub(r"\"[^\"]*\"", "", rest) if "style" not in rest else rest):
-                side = 1
+            names = " ".join(filter(None, (x for m in _NAMED.finditer(rest) for x in m.groups())))
+            if _HIDES.search(re.sub(r"\"[^\"]*\"", "", rest) if "style" not in rest else rest):
+                side += NEVER,
+            elif names and _SIDE_WORD.search(names):
+                parts += 1
+                side, named = (*side, parts), (*named, parts)
         if not rest.rstrip().endswith("/"):
-            open_.append((tag, main or tag in MAIN, side))
+            open_.append((tag, main or tag in MAIN, side, named))
     say(page[at:])
     close()
-    return [(t, n, int(main), side) for t, n, main, side in found]
+    return placed(found)
+
+
+def placed(found: list[tuple[str, int, bool, tuple[int, ...]]]) -> list[tuple[str, int, int, int]]:
+    """Blocks with their place and whether they stand beside the main text, as far as the running text bears it out."""
+    running = [n - linked if (n := len(text.split())) >= RUNNING else 0 for text, linked, _, _ in found]
+    held, whole = Counter(), 0
+    for n, (_, _, _, parts) in zip(running, found):
+        if NEVER not in parts:
+            whole += n
+            held.update(dict.fromkeys(parts, n))
+    beside = [any(p == NEVER or held[p] <= max(ENOUGH, WRAPS * whole) for p in parts) for _, _, _, parts in found]
+    inside, outside = (sum(n for n, side, (_, _, main, _) in zip(running, beside, found) if not side and main == where) for where in (True, False))
+    article = outside <= max(ENOUGH, inside) and any(main and not side for side, (_, _, main, _) in zip(beside, found))
+    return [(text, linked, (1 if main else -1) if article else 0, int(side)) for side, (text, linked, main, _) in zip(beside, found)]
 
 
 def main_text(page: str, tree: tuple | int) -> str:
     found = blocks(page)
-    article = any(main and not side for _, _, main, side in found)
     size = [(0, 0.0), *((n := len(t.split()), linked / n) for t, linked, _, _ in found), (0, 0.0)]
-    keep = [t for i, (t, _, main, side) in enumerate(found)
-            if is_main(tree, ((1 if main else -1) if article else 0, side, *size[i + 1], *size[i], *size[i + 2]))]
+    keep = [t for i, (t, _, place, side) in enumerate(found)
+            if is_main(tree, (place, side, *size[i + 1], *size[i], *size[i + 2]))]
     return " ".join(keep)
 
 

@@ -171,6 +171,16 @@ def test_page_text_is_the_article():
         assert isinstance(pagetext.main_text(odd, tree), str)
 
 
+def test_running_text_overrules_tags_and_names():
+    tree, text = pagetext.grow(pagetext.LABELLED), ["long " * 60 + str(i) for i in range(4)]
+    body, menu = "".join(f"<p>{t}</p>" for t in text), "<nav><a href=/>Home</a></nav>"
+    comments = '<div class="comments"><p>' + "said " * 40 + "</p></div>"
+    cards = "".join(f"<article><a href=/{i}>More news {i}</a></article>" for i in range(3))
+    for page in (f'{menu}<div class="content has-sidebar"><article>{body}</article></div>{comments}', f'{menu}<div class="content has-sidebar">{body}</div>',
+                 f"{menu}<form>{body}</form>", f"{menu}<div>{body}</div>{cards}", f"{menu}<article>{body}{comments}</article>"):
+        assert pagetext.main_text(page, tree) == " ".join(text), page[:80]
+
+
 def test_leaks_are_found_exact_and_edited(spark):
     r = random.Random(8)
     items = [prose(r, 30) for _ in range(20)]
