@@ -1,29 +1,27 @@
 """Language identification by interpolated Kneser-Ney character models.
 
-Each language has a model of letters in their context of up to three. Counts come from all learning
-texts, summed by Spark; the probabilities of all languages stand side by side in sorted hash arrays, one
-per context length. A text gets the language with the lowest cross-entropy per character, and is
+Each language has a model of letters in their context of up to three, from the counts of all letter groups
+in all learning texts. Spark works out the probability in every language of every letter group that stands
+in any text; workers add them up, a bounded part of that table at a time. A text gets the language with the lowest cross-entropy per character, and is
 accepted if that is not above what text of the language itself shows at this length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.llm.text import Texts, map_batches, slices
+from stockweave.llm.text import Texts, map_batches, slices, stored
 
 ORDER = 4
-# Letter groups rarer than this share of a language's text are left out, which bounds a model's size to
-# the inverse per language, whatever the corpus.
-RAREST = 1e-6
+# Probabilities that workers hold at a time; a larger table takes more passes over the texts.
+PASS_VALUES = 1 << 24
 _SPACE, _OTHER = 32, 0xFFFD
-_MASK = [np.uint64(0), *(np.uint64((1 << 16 * n) - 1) for n in range(1, ORDER + 1))]
 _fold = np.zeros(0, dtype=np.uint16)
 
 
@@ -88,76 +86,32 @@ def counted(texts: DataFrame) -> DataFrame:
     return texts.select("text", "lang").mapInArrow(run, "lang string, letters long, n long").groupBy("lang", "letters").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Models:
-    langs: list[str]
-    groups: list[np.ndarray]  # by order: sorted letter groups of any language
-    logs: list[np.ndarray]  # and their log-probability in each language
-    contexts: list[np.ndarray]
-    backoffs: list[np.ndarray]  # log-weight of the shorter context
-    usual: np.ndarray  # mean and deviation of a character's cross-entropy in its own language
-
-    def log(self, group: np.ndarray, order: int = ORDER) -> np.ndarray:
-        """Log-probability of each group's last character after the others, in every language."""
-        if not order:
-            return np.full((len(group), len(self.langs)), self.logs[0][0], dtype=np.float32)
-        at = np.minimum(np.searchsorted(self.groups[order], group), len(self.groups[order]) - 1)
-        out = self.logs[order][at]
-        new = np.flatnonzero(self.groups[order][at] != group)
-        if len(new):
-            out[new] = self._shorter(group[new], order)
-        return out
-
-    def _shorter(self, group: np.ndarray, order: int) -> np.ndarray:
-        context, known = group >> np.uint64(16), self.contexts[order]
-        at = np.minimum(np.searchsorted(known, context), len(known) - 1)
-        return np.where((known[at] == context)[:, None], self.backoffs[order][at], np.float32(0)) + self.log(group & _MASK[order - 1], order - 1)
-
-
-def fit(counts: DataFrame) -> Models:
-    """Models from (lang, letters, n)."""
-    whole = counts.groupBy("lang").agg((F.sum("n") * RAREST).alias("least"))
-    rows = counts.join(F.broadcast(whole), "lang").where("n >= least").select("lang", "letters", "n").toArrow()
-    langs = sorted(set(rows["lang"].to_pylist()))
-    if not langs:
-        return Models([], [], [], [], [], np.zeros((2, 0)))
-    lang = np.searchsorted(langs, rows["lang"].to_numpy().astype(str))
-    group, n = rows["letters"].to_numpy().view(np.uint64), rows["n"].to_numpy().astype(np.float64)
-    own = []  # by language: (groups, counts) of each order; lower orders count distinct predecessors
-    for k in range(len(langs)):
-        order = np.argsort(group[lang == k])
-        levels = {ORDER: (group[lang == k][order], n[lang == k][order])}
-        for size in range(ORDER - 1, 0, -1):
-            levels[size] = tuple(np.unique(levels[size + 1][0] & _MASK[size], return_counts=True))
-        own.append(levels)
-    signs = len(np.unique(group & _MASK[1])) + 1
-    models = Models(langs, [np.zeros(0, np.uint64)], [np.array([-np.log(signs)], np.float32)], [np.zeros(0, np.uint64)], [np.zeros(0)], np.zeros((2, len(langs))))
+def ending(letters: str, size: int) -> Column:
+    """The last ``size`` characters of letter groups."""
+    return F.col(letters) if size == ORDER else F.col(letters).bitwiseAND(F.lit((1 << 16 * size) - 1))
+
+
+def probabilities(counts: DataFrame, groups: DataFrame) -> DataFrame:
+    """(lang, letters, n, p): the probability of each group's last character after the others, in every
+    language of ``counts`` (lang, letters, n), and how often the group stands there (null for never)."""
+    own = {ORDER: counts}  # shorter groups count their distinct predecessors
+    for size in range(ORDER - 1, 0, -1):
+        own[size] = own[size + 1].groupBy("lang", ending("letters", size).alias("letters")).agg(F.count("*").alias("n"))
+    signs, langs = own[1].select("letters").distinct().count() + 1, F.broadcast(counts.select("lang").distinct())
+    made = None
     for size in range(1, ORDER + 1):
-        groups = np.unique(np.concatenate([o[size][0] for o in own]))
-        contexts = np.unique(groups >> np.uint64(16))
-        backoff, kept = np.zeros((len(contexts), len(langs)), np.float32), []
-        for k, levels in enumerate(own):
-            seen, count = levels[size]
-            place = np.searchsorted(contexts, seen >> np.uint64(16))
-            once, twice = (count == 1).sum(), (count == 2).sum()
-            less = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-            total = np.bincount(place, count, len(contexts))
-            with np.errstate(divide="ignore", invalid="ignore"):
-                backoff[:, k] = np.where(total > 0, np.log(less * np.bincount(place, minlength=len(contexts)) / total), 0)
-            kept.append((np.searchsorted(groups, seen), (count - less) / total[place]))
-        models.contexts.append(contexts)
-        models.backoffs.append(backoff)
-        logs = models._shorter(groups, size)
-        for k, (at, share) in enumerate(kept):
-            logs[at, k] = np.log(share + np.exp(logs[at, k]))
-        models.groups.append(groups)
-        models.logs.append(logs.astype(np.float32))
-    for k, levels in enumerate(own):
-        seen, count = levels[ORDER]
-        cost = -models.logs[ORDER][np.searchsorted(models.groups[ORDER], seen), k].astype(np.float64)
-        mean = np.average(cost, weights=count)
-        models.usual[:, k] = mean, np.sqrt(np.average((cost - mean) ** 2, weights=count))
-    return models
+        once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        discount = own[size].groupBy("lang").agg(F.least(F.lit(0.95), F.greatest(F.lit(0.05), once / F.greatest(F.lit(1), once + 2 * twice))).alias("less"))
+        context = F.shiftrightunsigned("letters", 16).alias("context")
+        contexts = own[size].groupBy("lang", context).agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).join(F.broadcast(discount), "lang")
+        rows = groups.select(ending("letters", size).alias("letters")).distinct().crossJoin(langs).join(own[size], ["lang", "letters"], "left")
+        rows = rows.select("*", context, ending("letters", size - 1).alias("shorter") if size > 1 else F.lit(0).alias("shorter"))
+        rows = rows.join(F.broadcast(contexts) if size == 1 else contexts, ["lang", "context"], "left")
+        rows = rows.withColumn("q", F.lit(1 / signs)) if made is None else rows.join(
+            made.select("lang", F.col("letters").alias("shorter"), F.col("p").alias("q")), ["lang", "shorter"])
+        p = (F.coalesce(F.col("n") - F.col("less"), F.lit(0.0)) + F.col("less") * F.col("kinds") * F.col("q")) / F.col("total")
+        made = rows.select("lang", "letters", "n", F.coalesce(p, "q").alias("p"))
+    return made
 
 
 def identify(docs: DataFrame, learn_from: DataFrame, tolerance: float = 0.5) -> DataFrame:
@@ -169,28 +123,58 @@ def identify(docs: DataFrame, learn_from: DataFrame, tolerance: float = 0.5) ->
     per character. accepted is false where the text does not look like any: its cross-entropy is more
     than ``tolerance`` plus four standard errors above that of the language's own text. Repeated rows and
     null ids are kept; other columns are ignored; an empty table gives an empty table."""
-    models = fit(counted(learn_from.where("lang is not null and text is not null")))
-
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+    docs = docs.select("doc_id", "text", F.array().cast("array<double>").alias("logs"))
+    counts = stored(counted(learn_from.where("lang is not null and text is not null")), "letters")
+    seen = counted(docs.select("text", F.lit("").alias("lang"))).select("letters")
+    groups = stored(seen.union(counts.select("letters")).distinct(), "letters")
+    made = stored(probabilities(counts, groups), "letters")
+    cost = -F.log("p")
+    usual = made.where("n > 0").groupBy("lang").agg((F.sum(F.col("n") * cost) / F.sum("n")).alias("mean"), (F.sum(F.col("n") * cost * cost) / F.sum("n")).alias("square")).orderBy("lang").collect()
+    langs, mean = [r["lang"] for r in usual], np.array([r["mean"] for r in usual])
+    spread = np.sqrt(np.maximum(0, np.array([r["square"] for r in usual]) - mean**2))
+    table = made.groupBy("letters").agg(F.transform(F.array_sort(F.collect_list(F.struct("lang", F.log("p").cast("float").alias("log")))), lambda x: x["log"]).alias("logs"))
+    passes = max(1, -(-made.count() // PASS_VALUES))
+
+    def summed(batch: pa.RecordBatch, known: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of every text in each language, as far as known by now, and its length."""
         total, size = [], []
         for _, _, texts in slices(batch.column("text")):
             group, doc = letters(texts)
-            some = np.zeros((len(texts), max(1, len(models.langs))))
-            if len(doc) and models.langs:
-                first = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
-                some[doc[first]] = np.add.reduceat(models.log(group), first, axis=0, dtype=np.float64)
-            total.append(some)
+            some = np.zeros((len(texts), max(1, len(langs))))
             size.append(np.bincount(doc, minlength=len(texts)))
-        total, size = np.concatenate(total), np.concatenate(size)
+            if len(known):
+                at = np.minimum(np.searchsorted(known, group), len(known) - 1)
+                here = known[at] == group
+                at, doc = at[here], doc[here]
+                if len(doc):
+                    first = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
+                    some[doc[first]] = np.add.reduceat(logs[at], first, axis=0, dtype=np.float64)
+            total.append(some)
+        total, before = np.concatenate(total), batch.column("logs").flatten().to_numpy()
+        return total + before.reshape(total.shape) if len(before) else total, np.concatenate(size)
+
+    def judged(batch: pa.RecordBatch, known: np.ndarray, logs: np.ndarray) -> pa.RecordBatch:
+        total, size = summed(batch, known, logs)
         best, length = total.argmax(axis=1), np.maximum(1, size)
         # Neighbouring characters tell much the same; half of the evidence counts.
         score = 1 / np.exp((total - total.max(axis=1, keepdims=True)) / 2).sum(axis=1)
-        cost, real = -total.max(axis=1) / length, (size > 0) & bool(models.langs)
-        usual = models.usual[:, best] if models.langs else np.zeros((2, len(best)))
-        names = np.array([*models.langs, "und"], dtype=object)[np.where(real, best, len(models.langs))]
+        cost, real = -total.max(axis=1) / length, (size > 0) & bool(langs)
+        most = mean[best] + tolerance + 4 * spread[best] / np.sqrt(length) if langs else np.zeros(len(best))
+        names = np.array([*langs, "und"], dtype=object)[np.where(real, best, len(langs))]
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(np.where(real, score, 0.0)), pa.array(np.where(real, cost, 0.0)),
-             pa.array(real & (cost <= usual[0] + tolerance + 4 * usual[1] / np.sqrt(length)))],
+            [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(np.where(real, score, 0.0)), pa.array(np.where(real, cost, 0.0)), pa.array(real & (cost <= most))],
             ["doc_id", "lang_pred", "score", "cross_entropy", "accepted"])
 
-    return map_batches(docs.select("doc_id", "text"), "doc_id long, lang_pred string, score double, cross_entropy double, accepted boolean", work)
+    def added(batch: pa.RecordBatch, known: np.ndarray, logs: np.ndarray) -> pa.RecordBatch:
+        total, _ = summed(batch, known, logs)
+        ends = pa.array(np.arange(len(total) + 1) * total.shape[1], pa.int32())
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.ListArray.from_arrays(ends, pa.array(total.ravel()))], ["doc_id", "text", "logs"])
+
+    for turn in range(passes):
+        part = table.where(F.pmod(F.xxhash64("letters"), F.lit(passes)) == turn).toArrow()
+        known = part["letters"].to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        known, logs = known[order], part["logs"].combine_chunks().flatten().to_numpy().reshape(len(known), -1)[order] if len(known) else None
+        if turn < passes - 1:
+            docs = stored(map_batches(docs, docs.schema, partial(added, known=known, logs=logs)), "letters")
+    return map_batches(docs, "doc_id long, lang_pred string, score double, cross_entropy double, accepted boolean", partial(judged, known=known, logs=logs))

@@ -239,6 +239,20 @@ def test_languages_are_told_apart(spark):
     assert told[900].lang_pred == told[901].lang_pred == "und" and not told[902].accepted
 
 
+def test_rare_letters_of_a_large_corpus_tell_languages_apart(spark, monkeypatch):
+    r = random.Random(7)
+    rows = [(i, "".join(r.choices("abcde ", k=250_000)), "aa" if i % 2 else "bb") for i in range(20)]
+    rows += [(50, "qwxz", "aa"), (51, "jkvy", "bb")]
+    docs = spark.createDataFrame([(1, "qwxz", None), (2, "jkvy", None), (3, "abc de", None)], "doc_id long, text string, lang string")
+    learned = spark.createDataFrame(rows, docs.schema)
+    told = sorted(language.identify(docs, learned).collect())
+    assert [x.lang_pred for x in told[:2]] == ["aa", "bb"] and min(x.score for x in told[:2]) > 0.9
+    monkeypatch.setattr(language, "PASS_VALUES", 1000)
+    again = sorted(language.identify(docs, learned).collect())
+    assert [x.lang_pred for x in again] == [x.lang_pred for x in told]
+    assert np.allclose([x.cross_entropy for x in again], [x.cross_entropy for x in told])
+
+
 def test_empty_tables_give_empty_tables(spark):
     docs = documents(spark, ["a"]).where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
