@@ -36,6 +36,8 @@ BYTE_KIND[[9, 10, 11, 12, 13, 32]] = 0
 BYTE_KIND[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
+# Independent least hashes that texts must agree on to count as near copies.
+SKETCH_HASHES = 3
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -174,11 +176,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
             if len(word):
                 first = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
                 pair = mix(word + np.uint64(3) * np.r_[word[1:], word[:1]])
-                low[doc[first]] = np.minimum.reduceat(pair, first)
+                sketch = np.zeros(len(first), dtype=np.uint64)
+                for k in range(SKETCH_HASHES):
+                    sketch = mix(sketch + np.minimum.reduceat(mix(pair + np.uint64(k * _BASE % 2**64)), first))
+                low[doc[first]] = sketch
             least.append(low)
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(least).view(np.int64)), batch.column("text"), batch.column("label")],
                                           ["sketch", "text", "label"])
 
-    # The least hash of a text's word pairs is, as often as not, that of its near copies too.
+    # Near copies mostly agree on the least hashes of their word pairs; texts that share a line or two do not.
     return map_batches(rows, "sketch long, text string, label double", sketch).groupBy("sketch", "label").agg(
         F.min("text").alias("text")).select("text", "label")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockweave.llm import chat, language, leaks, maxscore, neardup, packing, pagetext, quality, repeats, toxicity
+from stockweave.llm.text import labelled_sample
 
 WORDS = [a + b for a in "ba de ki lo mu na po ri su ta ve zo".split() for b in "ban del kir lom mun nas".split()]
 SCHEMA = "doc_id long, text string, row string, score int"  # two columns with names that results use
@@ -229,6 +230,16 @@ def test_classifiers_learn_and_take_odd_texts(spark):
     assert toxicity.toxicity(docs, docs, none).where("size(passages) > 0").count() == 0
 
 
+def test_labelled_texts_with_a_common_line_are_all_sampled(spark):
+    r = random.Random(9)
+    line, base = prose(r, 12), prose(r, 100).split()
+    texts = [line + " " + " ".join(f"w{r.randrange(10**6)}" for _ in range(30)) for _ in range(200)]
+    copies = [" ".join([*base[:i], "edit", *base[i + 1:]]) for i in range(100)]
+    labels = spark.createDataFrame([(i, 1) for i in range(300)], "doc_id long, toxic int")
+    kept = {x.text for x in labelled_sample(documents(spark, texts + copies), labels, "toxic", 1000).collect()}
+    assert set(texts) <= kept and len(kept) < 200 + 25
+
+
 def test_languages_are_told_apart(spark):
     r = random.Random(6)
     letters = {"aa": "abcde", "bb": "cdefg"}
