@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockweave.llm.text import LOWER_ASCII, Texts, map_batches, slices
+from stockweave.llm.text import LOWER_ASCII, Texts, map_batches, slices, stored
 
 # Items that a pass holds at a time, by their bytes; more items take more passes over the documents.
 PASS_BYTES = 16 << 20
@@ -223,7 +223,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFram
     are never found, null and empty texts hold none. Repeated rows are judged each; an empty table gives an
     empty table.
 
-    The items are sent to the workers in passes of bounded size, so there may be any number of them."""
+    The items are sent to the workers in passes of bounded size, so there may be any number of them; the
+    documents are written after each pass but the last, so that its items can be let go."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null and trim(text) <> ''").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = max(1, math.ceil(size / PASS_BYTES))
@@ -244,4 +245,6 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFram
             return pa.RecordBatch.from_arrays([batch.column("row"), pa.array(known, kind)], ["row", "leaks"])
 
         marked = map_batches(marked, marked.schema, work)
+        if turn < passes - 1:
+            marked = stored(marked, "leaks")
     return marked

@@ -199,6 +199,16 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert found <= held and len(found) >= 19
 
 
+def test_items_of_earlier_passes_are_let_go(spark, monkeypatch):
+    r = random.Random(3)
+    items = [prose(r, 20) for _ in range(12)]
+    docs, benchmark = documents(spark, [prose(r, 20) + " " + x for x in items]), spark.createDataFrame([*enumerate(items)], "item_id int, text string")
+    monkeypatch.setattr(leaks, "PASS_BYTES", 600)
+    rows = leaks.leaks(docs, benchmark)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") <= 1
+    assert {tuple(x) for x in rows.select("row.doc_id", F.inline("leaks")).select("doc_id", "item_id").collect()} == {(i, str(i)) for i in range(12)}
+
+
 def test_leaks_are_found_wherever_edits_and_words_stand(spark):
     r = random.Random(4)
     item = prose(r, 30)
