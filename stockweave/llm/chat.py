@@ -102,13 +102,15 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned(formatted: Column, mask: Column) -> Column:
     """The texts under the loss mask, in order, unescaped (array<string>)."""
-    turns = F.split(F.left(formatted, F.length(formatted) - len(END)), r"<\|end\|>")
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,take:int>>").alias("spans"))
 
-    def under(turn: Column, i: Column) -> Column:
-        pair, before = F.get(mask, i), F.split(turn, r"<\|says\|>")[0]
-        return F.when(pair["take"] > 0, unescape(F.substr(turn, F.length(before) + len(SAYS) + 1, pair["take"]))).otherwise("")
+    def step(done: Column, pair: Column) -> Column:
+        start = done["at"] + pair["skip"]
+        span = F.struct(start.alias("start"), pair["take"].alias("take"))
+        return F.struct((start + pair["take"]).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.transform(turns, under)
+    spans = F.aggregate(mask, none, step, lambda done: done["spans"])
+    return F.transform(spans, lambda s: unescape(F.substr(formatted, s["start"] + 1, s["take"])))
 
 
 def chat_digest(chats: DataFrame) -> DataFrame:

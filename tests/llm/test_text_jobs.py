@@ -138,6 +138,11 @@ def test_chats_survive_control_strings(spark):
     assert "".join(made.learned) == "".join(text for role, text in said if role == "assistant")
 
 
+def test_learned_text_is_what_the_mask_points_at(spark):
+    row = spark.range(1).select(F.lit("abcdéfgh").alias("formatted"), F.expr("array(named_struct('skip', 2, 'take', 3), named_struct('skip', 1, 'take', 0), named_struct('skip', 1, 'take', 1))").alias("mask"))
+    assert row.select(chat.read_learned(F.col("formatted"), F.col("mask"))).first()[0] == ["cdé", "", "h"]
+
+
 def test_attachments_are_recorded_in_order(spark):
     parts = [("text", "see <|image|>", None, None), ("image", None, "a.png", 784.0 * 3), ("audio", None, "b.wav", None), (None, None, None, None)]
     rows = spark.createDataFrame([(1, 0, "user", parts), (2, 0, "user", None)],
