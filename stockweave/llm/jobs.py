@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockweave.llm import language, leaks, maxscore, neardup, packing, pagetext, quality, repeats, toxicity
+from stockweave.llm import alignment, bytebpe, language, leaks, maxscore, neardup, packing, pagetext, quality, repeats, toxicity
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -72,3 +72,18 @@ def leaked_items(spark: SparkSession, base: str) -> DataFrame:
     """Every benchmark item that a document holds, word for word or edited, and where it stands."""
     found = leaks.leaks(table(spark, base, "documents").select("doc_id", "text"), table(spark, base, "benchmark"))
     return found.where("size(leaks) > 0").select("row.doc_id", F.inline("leaks"))
+
+
+def token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """How many tokens every document has, and whether it fits a context of 1024 tokens."""
+    return bytebpe.count_tokens(table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"), limit=1024)
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two vocabularies stand for each other in every document: counts, a digest of
+    the groups, and how usual the document's links are in the whole corpus."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = alignment.align(table(spark, base, "documents"), *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), digest.alias("groups_sha256"), "links")
+    return alignment.with_link_counts(aligned)
