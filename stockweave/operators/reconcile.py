@@ -48,16 +48,6 @@ def needs_fundamentals(wanted: DataFrame, primary: DataFrame) -> DataFrame:
     return p.where(~truthy(F.col("market_cap")) | ~truthy(F.col("shares_float"))).select(*KEYS)
 
 
-def vendor_sides(responses: DataFrame):
-    """The gated vendor inputs of every run as separate frames: (wanted, primary, fallback,
-    profile). Used to inspect one side; :func:`merge_providers` does not join these."""
-    wanted = wanted_symbols(responses)
-    primary = R.primary_quotes(responses).join(wanted, KEYS, "left_semi")
-    fallback = R.fallback_quotes(responses).join(fallback_symbols(wanted, primary), KEYS, "left_semi")
-    profile = R.company_profiles(responses).join(needs_fundamentals(wanted, primary), KEYS, "left_semi")
-    return wanted, primary, fallback, profile
-
-
 def vendor_winners(responses: DataFrame) -> DataFrame:
     """Per (run_id, symbol): whether the run wanted the symbol, and the winning primary (``p``),
     fallback (``f``) and profile (``r``) records as typed structs (NULL when the vendor gave none).
@@ -230,18 +220,23 @@ def enrich_symbols(responses: DataFrame, writer: str = "refresh", run_id: str |
     return rows
 
 
-def refresh_summary(responses: DataFrame) -> DataFrame:
-    """Per refresh run with a primary response: symbols requested, rows accepted, and failed."""
-    refresh = responses.where(F.col("run_id").startswith("refresh"))
-    runs = refresh.where(F.col("provider") == "primary").select("run_id").distinct()
-    requested = wanted_symbols(refresh).groupBy("run_id").agg(F.count(F.lit(1)).alias("requested"))
-    updated = enrich_symbols(refresh, "refresh").groupBy("run_id").agg(F.count(F.lit(1)).alias("updated"))
+def run_counts(runs: DataFrame, wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per run: wanted symbols, how many of them got a row, and the difference as failed."""
+    requested = wanted.groupBy("run_id").agg(F.count(F.lit(1)).alias("requested"))
+    updated = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("updated"))
     out = runs.join(requested, "run_id", "left").join(updated, "run_id", "left")
     req = F.coalesce(F.col("requested"), F.lit(0)).cast("bigint")
     upd = F.coalesce(F.col("updated"), F.lit(0)).cast("bigint")
     return out.select("run_id", req.alias("requested"), upd.alias("updated"), (req - upd).alias("failed"))
 
 
+def refresh_summary(responses: DataFrame) -> DataFrame:
+    """Per refresh run with a primary response: symbols requested, rows accepted, and failed."""
+    refresh = responses.where(F.col("run_id").startswith("refresh"))
+    runs = refresh.where(F.col("provider") == "primary").select("run_id").distinct()
+    return run_counts(runs, wanted_symbols(refresh), enrich_symbols(refresh, "refresh"))
+
+
 def vendor_coverage(responses: DataFrame, writer: str = "refresh") -> DataFrame:
     """Per run with a primary response: symbols wanted, merged rows fed by each vendor, rows
     merged and priced, and wanted symbols no counted vendor returned (``unmatched``).

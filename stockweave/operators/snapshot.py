@@ -147,13 +147,6 @@ def constraint_checks(stocks: DataFrame, tickers: DataFrame, watchlists: DataFra
     return {"stocks": s_out, "stock_tickers": t_out, "watchlists": w_out}
 
 
-def constraint_violations(stocks: DataFrame, tickers: DataFrame, watchlists: DataFrame) -> DataFrame:
-    """One row per violating row of the three tables with its sorted reason codes."""
-    parts = [df.where(F.size("reasons") > 0).select("table_name", "row_key", "reasons")
-             for df in constraint_checks(stocks, tickers, watchlists).values()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
-
-
 def bulk_load_rows(universe: DataFrame, stocks: DataFrame, as_of):
     """New snapshot rows for vendor symbols not yet stored, and the symbols rejected because
     their entries disagree. Returns (new_rows, rejected)."""
@@ -170,12 +163,6 @@ def bulk_load_rows(universe: DataFrame, stocks: DataFrame, as_of):
     return new_rows, rejected
 
 
-def bulk_load(universe: DataFrame, stocks: DataFrame, as_of) -> DataFrame:
-    """The snapshot plus one new row per unambiguous vendor symbol it lacks."""
-    new_rows, _ = bulk_load_rows(universe, stocks, as_of)
-    return stocks.select(*STOCKS_COLUMNS).unionByName(new_rows)
-
-
 TICKER_SENDS = ["symbol", "security_name", "exchange", "etf"]
 
 

@@ -38,3 +38,8 @@ def latest_run(responses: DataFrame, prefix: str, provider: str | None = None) -
         runs = runs.where(F.col("provider") == provider)
     row = runs.groupBy("run_id").agg(F.min("seq").alias("first")).orderBy(F.col("first").desc()).first()
     return None if row is None else row["run_id"]
+
+
+def run_responses(responses: DataFrame, run_id: str | None) -> DataFrame:
+    """The responses of one run; none if there is no such run."""
+    return responses.where(F.col("run_id") == F.lit(run_id).cast("string"))

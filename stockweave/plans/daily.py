@@ -84,7 +84,7 @@ def load_daily_bars(spark, base, as_of=DEFAULT_AS_OF, force: bool = False, trade
     if valid.limit(1).count() == 0:
         raise RuntimeError("the ticker universe is empty; refusing to load bars")
     day = trade_date if trade_date is not None else default_trade_date(spark, as_of)
-    bars = _bars(t)
+    bars = write_new(_bars(t).where(F.col("trade_date") == F.lit(day)), spark, "bars")  # the pages are parsed once
     changed = D.with_bar_change(D.attach_previous_close(D.bars_in_universe(bars, valid, day), D.previous_closes(stocks)))
     rows = D.bar_rows(changed, as_of)
     report = write_new(D.daily_summary(bars, valid, rows, day), spark, "reports/daily_summary")

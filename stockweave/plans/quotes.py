@@ -10,7 +10,7 @@ from stockweave.functions.metrics import (quote_change_percent as change_expr, r
 from stockweave.operators import reconcile as Q
 from stockweave.operators.reports import delta_symbols as delta_symbol_list
 from stockweave.operators.snapshot import latest_by_key, upsert
-from stockweave.plans.common import DEFAULT_AS_OF, latest_run, tables, write_new
+from stockweave.plans.common import DEFAULT_AS_OF, latest_run, run_responses, tables, write_new
 from stockweave.sources import responses as R
 from stockweave.sources.tables import STOCKS_COLUMNS
 
@@ -98,13 +98,19 @@ def refresh_runs(responses, holidays, force: bool):
     return runs if force else runs.where(~F.col("closed"))
 
 
-def run_updates(responses, runs):
-    """Each kept run's refresh rows, stamped with the run's last fetch time, latest run per
-    symbol. Applying runs one after another equals one upsert of the latest run's row."""
-    rows = Q.enrich_symbols(responses, "refresh").drop("updated_at").join(
+def run_rows(responses, runs):
+    """Each run's refresh rows, stamped with the run's last fetch time, with the run's place in the order.
+
+    Written once: vendor bodies are parsed here only, and whatever a refresh reports or stores comes from this copy."""
+    rows = Q.enrich_symbols(responses.join(runs.select("run_id"), "run_id", "left_semi"), "refresh")
+    stamped = rows.drop("updated_at", "writer", "sent").join(
         runs.select("run_id", "run_order", F.col("stamp").alias("updated_at")), "run_id")
-    cols = [c for c in Q.REFRESH_SENDS if c != "symbol"] + ["run_id", "run_order"]
-    return latest_by_key(rows, "symbol", ["run_order"], cols)
+    return write_new(stamped, responses.sparkSession, "enriched")
+
+
+def latest_run_rows(rows):
+    """The latest run's row per symbol. Applying runs one after another equals one upsert of these."""
+    return latest_by_key(rows, "symbol", ["run_order"], [c for c in Q.REFRESH_SENDS if c != "symbol"] + ["run_id", "run_order"])
 
 
 def refresh_full(spark, base, force: bool = False, summary: dict | None = None):
@@ -114,27 +120,31 @@ def refresh_full(spark, base, force: bool = False, summary: dict | None = None):
     t = tables(spark, base)
     pr = t.provider_responses.where(F.col("run_id").startswith("refresh"))
     runs = refresh_runs(pr, t.us_market_holidays, force)
-    updates = run_updates(pr, runs)
-    report = write_new(Q.refresh_summary(pr).join(runs.select("run_id"), "run_id", "left_semi"), spark, "reports/refresh_summary")
+    rows = run_rows(pr, runs)
+    asked = pr.where(F.col("provider") == "primary").join(runs.select("run_id"), "run_id", "left_semi")
+    report = write_new(Q.run_counts(asked.select("run_id").distinct(), Q.wanted_symbols(asked), rows), spark, "reports/refresh_summary")
     if summary is not None:
         summary["refresh_summary"] = report
-    new = upsert(t.stocks, updates, Q.REFRESH_SENDS, STOCKS_COLUMNS)
+    new = upsert(t.stocks, latest_run_rows(rows), Q.REFRESH_SENDS, STOCKS_COLUMNS)
     return write_new(new, spark, "snapshots/refresh_full")
 
 
 def refresh_delta(spark, base, run_id: str | None = None, as_of=DEFAULT_AS_OF, force: bool = False,
                   n: int = 100, summary: dict | None = None):
     """Refresh only the currently most active stored symbols from one landed run (default:
-    the latest refresh run), on open days unless ``force``."""
+    the latest refresh run), on open days unless ``force``. Without a landed run nothing changes.
+
+    The report counts the active symbols: how many were wanted, got a quote and failed."""
     t = tables(spark, base)
     stocks = t.stocks
     if not force and is_closed_instant(spark, as_of, t.us_market_holidays):
         return stocks.select(*STOCKS_COLUMNS)
-    pr = t.provider_responses
-    rid = run_id or latest_run(pr, "refresh", "primary")
-    wanted = delta_symbol_list(stocks, n).select("symbol")
-    rows = Q.enrich_symbols(pr, "refresh", rid, as_of).join(wanted, "symbol", "left_semi")
-    report = write_new(Q.refresh_summary(pr.where(F.col("run_id") == rid)), spark, "reports/refresh_summary")
+    rid = run_id or latest_run(t.provider_responses, "refresh", "primary")
+    wanted = delta_symbol_list(stocks, n).select(F.lit(rid).cast("string").alias("run_id"), "symbol")
+    rows = Q.enrich_symbols(run_responses(t.provider_responses, rid), "refresh", None, as_of)
+    rows = write_new(rows.drop("writer", "sent").join(wanted, Q.KEYS, "left_semi"), spark, "enriched")
+    runs = spark.createDataFrame([(rid,)] if rid else [], "run_id string")
+    report = write_new(Q.run_counts(runs, wanted, rows), spark, "reports/refresh_summary")
     if summary is not None:
         summary["refresh_summary"] = report
     new = upsert(stocks, rows, Q.REFRESH_SENDS, STOCKS_COLUMNS)

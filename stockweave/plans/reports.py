@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockweave.operators import reports as Rp
-from stockweave.plans.common import DEFAULT_AS_OF, tables, write_new
+from stockweave.operators.ranking import global_rank
+from stockweave.plans.common import DEFAULT_AS_OF, tables
 from stockweave.session import prepare
+from stockweave.sources.stored import StoredTable
 
 
 def active_stocks(spark, base, as_of=DEFAULT_AS_OF):
@@ -46,22 +49,63 @@ def top_movers(spark, base, k: int = 100):
     return Rp.top_movers(tables(spark, base).stocks, k)
 
 
-def universe_page(spark, base, limit: int = 1000, offset: int = 0):
-    return Rp.universe_page(tables(spark, base).stock_tickers, limit, offset)
+# The last position up to which a page is taken from the head of the order; each task then holds that many symbols
+# at most. Pages beyond it are read from the numbered universe.
+HEAD_POSITIONS = 100_000
+
+
+def numbered_universe(spark, base) -> DataFrame:
+    """Every listed symbol with its position (``pos``, from 0) in symbol order.
+
+    It is stored by position, so that a page, however deep, reads only the files that hold it. Keep it to
+    read many pages of one universe."""
+    ranked = global_rank(tables(spark, base).stock_tickers.select("symbol"), [F.asc("symbol")], "pos", start=0)
+    return StoredTable(spark, "numbered_universe").replace(ranked.repartitionByRange("pos").sortWithinPartitions("pos"))
+
+
+def universe_page(spark, base, limit: int = 1000, offset: int = 0, numbered: DataFrame | None = None):
+    """Positions ``offset`` to ``offset + limit - 1`` of the listed universe in symbol order, without
+    empty symbols. ``numbered`` is a stored :func:`numbered_universe`, made here when a deep page needs it."""
+    if numbered is None and offset + limit <= HEAD_POSITIONS:
+        return Rp.universe_page(tables(spark, base).stock_tickers, limit, offset)
+    numbered = numbered_universe(spark, base) if numbered is None else numbered
+    pos = F.col("pos")
+    return numbered.where((pos >= offset) & (pos < offset + limit) & (F.col("symbol") != "")).select("pos", "symbol")
 
 
 def delta_symbols(spark, base, n: int = 100):
     return Rp.delta_symbols(tables(spark, base).stocks, n)
 
 
-def refresh_top_movers(spark, base, k: int = 100, view: str = "top_movers"):
-    """Recompute top movers, store them in a new folder and point the ``top_movers`` view at
-    it. Readers of the old copy keep reading it until the new one is complete."""
-    stored = write_new(Rp.top_movers(tables(spark, base).stocks, k), spark, "top_movers")
-    stored.createOrReplaceTempView(view)
+def refresh_top_movers(spark, base, k: int = 100):
+    """Recompute top movers and store them as the table ``top_movers``.
+
+    Other sessions read it with ``StoredTable(spark, "top_movers").read()``, SQL users of this session under its name.
+    Readers keep the old copy until the new one is complete, also if this job fails."""
+    stored = StoredTable(spark, "top_movers").replace(Rp.top_movers(tables(spark, base).stocks, k))
+    stored.createOrReplaceTempView("top_movers")
     return stored.select("rank", "symbol", "change_percent")
 
 
+# The ranking is worked out whenever the view is read, so that it follows the stocks table. A quote's rank is the number of
+# quotes in higher volume bands, ahead of it in its band, and ahead of it among those of one volume whose symbols start
+# alike; so no task numbers more than one such group, even if a third of all quotes have the same volume.
+ACTIVE_STOCKS_VIEW = """
+CREATE OR REPLACE TEMPORARY VIEW active_stocks AS
+WITH quotes AS (
+  SELECT symbol, volume, updated_at, substr(symbol, 1, 2) AS start,
+         CAST(signum(volume) * floor(ln(abs(CAST(volume AS DOUBLE)) + 1) * 100) AS INT) AS band
+  FROM stocks WHERE volume IS NOT NULL),
+groups AS (SELECT band, volume, start, count(*) AS n FROM quotes GROUP BY band, volume, start),
+bands AS (SELECT band, sum(n) AS n FROM groups GROUP BY band),
+higher AS (SELECT band, sum(n) OVER (ORDER BY band DESC) - n AS ahead FROM bands),
+placed AS (SELECT volume, start, band, sum(n) OVER (PARTITION BY band ORDER BY volume DESC, start) - n AS ahead FROM groups)
+SELECT higher.ahead + placed.ahead + row_number() OVER (PARTITION BY quotes.volume, quotes.start ORDER BY symbol) AS rank,
+  symbol, quotes.volume, updated_at,
+  CASE WHEN updated_at > TIMESTAMP '{as_of}' - INTERVAL 5 MINUTES THEN 'fresh'
+       WHEN updated_at > TIMESTAMP '{as_of}' - INTERVAL 1 HOUR THEN 'stale' ELSE 'very_stale' END AS freshness
+FROM quotes JOIN placed ON quotes.volume = placed.volume AND quotes.start = placed.start JOIN higher ON placed.band = higher.band"""
+
 # SQL table functions over the registered views. Parameters cannot be a LIMIT, so the limit
 # is a filter on row_number, which Spark still plans as a top-k.
 SQL_FUNCTIONS = {
@@ -93,14 +137,16 @@ TABLES = ("stocks", "stock_tickers", "watchlists", "us_market_holidays")
 
 def register_sql(spark, base, as_of=DEFAULT_AS_OF):
     """Register the tables, the ``active_stocks`` and ``top_movers`` views and the three read
-    functions for SQL users. Returns (name, kind) rows."""
+    functions for SQL users. Returns (name, kind) rows.
+
+    ``active_stocks`` and the functions read the tables anew at every use; ``top_movers`` is the stored
+    table, which is refreshed here and by :func:`refresh_top_movers`."""
     prepare(spark)
     t = tables(spark, base)
     for name in TABLES:
         getattr(t, name).createOrReplaceTempView(name)
-    Rp.active_stocks(t.stocks, as_of).createOrReplaceTempView("active_stocks")
-    Rp.top_movers(t.stocks).createOrReplaceTempView("top_movers")
-    for ddl in SQL_FUNCTIONS.values():
+    refresh_top_movers(spark, base)
+    for ddl in (ACTIVE_STOCKS_VIEW, *SQL_FUNCTIONS.values()):
         spark.sql(ddl.format(as_of=as_of))
     names = [(n, "table", n) for n in TABLES] + [
         ("active_stocks", "view", "active_stocks"), ("top_movers", "view", "top_movers"),

@@ -18,15 +18,13 @@ from stockweave.operators import screen as S
 from stockweave.operators.ranking import global_rank, top_k
 from stockweave.operators.reconcile import SCREEN_SENDS, enrich_symbols
 from stockweave.operators.snapshot import upsert
-from stockweave.plans.common import DEFAULT_AS_OF, latest_run, tables, write_new
+from stockweave.plans.common import DEFAULT_AS_OF, latest_run, run_responses, tables, write_new
 from stockweave.session import new_output_dir
 from stockweave.sources import responses as R
 from stockweave.sources.tables import STOCKS_COLUMNS
 
 RESULT_COLUMNS = ["rank", "symbol", "origin", "price", "change_percent", "volume", "market_cap", "updated_at",
                   "source"]
-# The most symbols one list request screens.
-MAX_LIST_SYMBOLS = 500
 NO_BOUNDS = S.Bounds()
 
 
@@ -43,9 +41,12 @@ class ScreenRequest:
     snapshot: DataFrame | None = None
 
 
-def _enriched_rows(responses: DataFrame, run_id: str, wanted: DataFrame, as_of) -> DataFrame:
-    rows = enrich_symbols(responses, "screen", run_id, as_of)
-    return rows.join(wanted.select("symbol"), "symbol", "left_semi")
+def _enriched_rows(responses: DataFrame, run_id: str | None, wanted: DataFrame, as_of) -> DataFrame:
+    """The run's rows for the wanted symbols; none without a run.
+
+    Written once, so that the snapshot, the results and the statistics of a request share one parse of the bodies."""
+    rows = enrich_symbols(run_responses(responses, run_id), "screen", None, as_of)
+    return write_new(rows.join(wanted.select("symbol"), "symbol", "left_semi"), responses.sparkSession, "enriched")
 
 
 def _finish(t, source, cached, enriched, bounds, limit, positions, checked, write, spark):
@@ -66,9 +67,9 @@ def _finish(t, source, cached, enriched, bounds, limit, positions, checked, writ
                          snapshot)
 
 
-def default_symbol_list(responses: DataFrame, run_id: str) -> DataFrame:
+def default_symbol_list(responses: DataFrame, run_id: str | None) -> DataFrame:
     """The symbols a screen run asked the primary vendor about, in order (``pos``, ``symbol``)."""
-    asked = responses.where((F.col("run_id") == run_id) & (F.col("provider") == "primary") & F.col("requested_symbols").isNotNull())
+    asked = run_responses(responses, run_id).where((F.col("provider") == "primary") & F.col("requested_symbols").isNotNull())
     # One row per request, without its body; only the lists' lengths are summed up in order.
     earlier = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     asked = asked.select("requested_symbols", F.coalesce(F.sum(F.size("requested_symbols")).over(earlier), F.lit(0)).alias("before"))
@@ -87,11 +88,11 @@ def symbol_list(spark, responses: DataFrame, run_id: str | None, symbols: Sequen
 
 def request_symbols(spark, base, run_id=None, symbols: Sequence[str] | DataFrame | None = None, bounds: S.Bounds = NO_BOUNDS,
                     limit: int = 250, realtime: bool = False, as_of=DEFAULT_AS_OF, write: bool = True,
-                    max_symbols: int | None = MAX_LIST_SYMBOLS) -> ScreenRequest:
+                    max_symbols: int | None = None) -> ScreenRequest:
     """Screen a symbol list: stored rows of the list passing the strict screen (fresh ones in
     realtime mode), plus vendor-enriched misses (every listed symbol in realtime mode).
 
-    ``max_symbols`` limits the stored lookup; every other listed symbol is enriched."""
+    ``max_symbols``, if given, limits the stored lookup to the head of the list; every other listed symbol is enriched."""
     t = tables(spark, base)
     pr = t.provider_responses
     rid = run_id or latest_run(pr, "screen", "primary")
@@ -166,7 +167,7 @@ def _run_rows(spark, base, run_id, as_of):
     pr = t.provider_responses
     rid = run_id or latest_run(pr, "screen", "primary")
     listed = default_symbol_list(pr, rid)
-    enriched = enrich_symbols(pr, "screen", rid, as_of).drop("run_id", "writer", "sent")
+    enriched = enrich_symbols(run_responses(pr, rid), "screen", None, as_of).drop("run_id", "writer", "sent")
     return S.combine_results(S.cached_rows(t.stocks, listed, NO_BOUNDS, False, as_of), enriched), listed
 
 

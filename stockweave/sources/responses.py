@@ -231,21 +231,26 @@ def daily_bars(responses: DataFrame) -> DataFrame:
     )
 
 
+def listing_pages(responses: DataFrame) -> DataFrame:
+    """(run_id, page, seq) of the pages that count of each ticker-sync run: the good ones from page 0 up to the first
+    failed or missing page. Bodies are only looked at row by row; what is shuffled is three numbers a response."""
+    pages = _parsed(responses, ("listings",)).where(F.col("page") >= 0)
+    good = usable_status(F.col("http_status")) & F.try_variant_get(F.col("_v"), "$.results", "array<variant>").isNotNull()
+    latest = pages.groupBy("run_id", "page").agg(F.max(F.struct("seq", F.coalesce(good, F.lit(False)).alias("good"))).alias("last"))
+    latest = latest.where("last.good").select("run_id", "page", "last.seq")
+    # Sorted good pages form an unbroken run from page 0 exactly while each page equals its position.
+    pages = latest.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("page", "seq"))).alias("pages"))
+    return pages.select("run_id", F.inline(F.filter("pages", lambda p, i: p["page"] == i)))
+
+
 def ticker_listings(responses: DataFrame, max_pages: int | None = None) -> DataFrame:
     """Listing records of each ticker-sync run, pages taken from 0 up to the first failed or
     missing page (and at most ``max_pages`` pages)."""
-    from pyspark.sql import Window
-
-    parsed = _parsed(responses, ("listings",)).where(F.col("page").isNotNull())
-    latest = parsed.groupBy("run_id", "page").agg(F.max("seq").alias("seq"))
-    pages = parsed.join(latest, ["run_id", "page", "seq"], "left_semi")
-    results = F.try_variant_get(F.col("_v"), "$.results", "array<variant>")
-    good = pages.where(usable_status(F.col("http_status")) & results.isNotNull() & (F.col("page") >= 0))
-    # Good pages form an unbroken run from page 0 exactly while page == its rank among good pages.
-    ranked = good.withColumn("_rank", F.row_number().over(Window.partitionBy("run_id").orderBy("page")) - 1)
-    kept = ranked.where(F.col("page") == F.col("_rank"))
+    pages = listing_pages(responses)
     if max_pages is not None:
-        kept = kept.where(F.col("page") < max_pages)
+        pages = pages.where(F.col("page") < max_pages)
+    kept = _parsed(responses, ("listings",)).join(pages, ["run_id", "page", "seq"], "left_semi")
+    results = F.try_variant_get(F.col("_v"), "$.results", "array<variant>")
     recs = kept.select("run_id", "page", F.posexplode(results).alias("pos", "rec"))
     r = F.col("rec")
     return recs.select(

@@ -71,13 +71,13 @@ def test_a_day_without_bars_has_a_summary(spark, base):
     assert row.bars_received == row.updated == row.skipped == 0 and row.universe_size > 0
 
 
-def test_an_unreadable_manifest_raises(spark, tmp_path):
+def test_an_unreadable_log_raises(spark, tmp_path):
     log = SnapshotLog(spark, str(tmp_path), None)
-    assert log.latest_batch() is None
-    (tmp_path / "manifest").mkdir()
-    (tmp_path / "manifest" / "part-0.parquet").write_text("deliberately not a Parquet file")
+    assert log.written("updates") == {}
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "part-0.parquet").write_text("deliberately not a Parquet file")
     with pytest.raises(Exception):
-        log.latest_batch()
+        log.written("updates")
 
 
 @pytest.mark.parametrize("job, kind", [
