@@ -66,3 +66,21 @@ def provider_health(responses: DataFrame, threshold: int = BREAKER_THRESHOLD,
     joined = joined.withColumn("failures", F.when(failed, position - last_ok).otherwise(F.lit(0)).cast("bigint"))
     tripped = F.col("_tripped_before") | F.max(F.col("failures") >= threshold).over(so_far)
     return joined.select("seq", "run_id", "provider", "failures", tripped.alias("tripped"))
+
+
+def run_latency(responses: DataFrame) -> DataFrame:
+    """Per run and vendor: responses, first and last time, seconds between them, retries and failed calls.
+
+    A retry directly follows a failed response to the same request. So each failed response has one, unless it is
+    the last of its request, and counts per request are enough: nothing is sorted."""
+    status = F.col("http_status")
+    failed = ~F.coalesce(status.between(200, 299), F.lit(False)) | F.try_parse_json("body").isNull()
+    rows = responses.select("run_id", "provider", "requested_symbols", "trade_date", "page", "seq", "fetched_at", failed.alias("failed"))
+    requests = rows.groupBy("run_id", "provider", "requested_symbols", "trade_date", "page").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("failed"), F.max_by("failed", "seq").cast("int").alias("given_up"),
+        F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
+    first, last = F.min("first_at"), F.max("last_at")
+    return requests.groupBy("run_id", "provider").agg(
+        F.sum("n").alias("responses"), first.alias("first_at"), last.alias("last_at"),
+        ((F.unix_micros(last) - F.unix_micros(first)) / 1e6).alias("elapsed_seconds"),
+        F.sum(F.col("failed") - F.col("given_up")).alias("retries"), F.sum("failed").alias("failed_calls"))

@@ -16,10 +16,13 @@ from stockweave.functions.metrics import (quote_change_percent, relative_volume_
                                           relative_volume_screen)
 from stockweave.functions.json import NUMBER_TYPES as J_NUMBER_TYPES
 from stockweave.functions.numbers import LEADING_NUMBER, trunc_to_long, truthy
+from stockweave.operators.sequence import nearest
 from stockweave.sources import responses as R
 
 KEYS = ["run_id", "symbol"]
 WRITERS = ("screen", "refresh")
+# Trades of one symbol that a task puts in order at a time: an hour's.
+TRADE_CHUNK_MICROS = 3600 * 1_000_000
 
 # The snapshot columns each writer sends; other columns are left as stored.
 SCREEN_SENDS = ["symbol", "name", "price", "volume", "change_percent", "raw", "updated_at",
@@ -260,3 +263,24 @@ def vendor_coverage(responses: DataFrame, writer: str = "refresh") -> DataFrame:
                       n("_fallback").alias("fallback"), n("_profile").alias("profile"),
                       n("_merged").alias("merged"), n("_priced").alias("priced"),
                       (n("_wanted") - n("_merged")).alias("unmatched"))
+
+
+def quote_accuracy(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Each vendor quote (run_id, provider, symbol, price, quoted_at) with its symbol's last trade up to that time.
+
+    Quotes and trades are put in one order per symbol, and each quote takes the last trade before it."""
+    def real(price):
+        return (price > 0) & ~F.isnan(price)  # NaN sorts above every number
+
+    quotes = quotes.where(real(F.col("price")))
+    trades = ticks.where(real(F.col("price"))).join(quotes.select("symbol").distinct(), "symbol", "left_semi").select(
+        "symbol", F.unix_micros("ts").alias("at"), F.lit(0).alias("kind"), "seq", F.struct("seq", "ts", "price").alias("trade"))
+    asked = quotes.select("symbol", F.unix_micros("quoted_at").alias("at"), F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("seq"),
+                          F.struct("run_id", "provider", "price", "quoted_at").alias("quote"))
+    events = trades.unionByName(asked, allowMissingColumns=True)
+    found = nearest(events, "symbol", ["at", "kind", "seq"], F.col("trade"), "last", chunk=TRADE_CHUNK_MICROS).where("kind = 1")
+    price = F.col("quote.price")
+    return found.select(
+        "quote.run_id", "quote.provider", "symbol", "quote.price", "quote.quoted_at",
+        F.col("last.seq").alias("trade_seq"), F.col("last.ts").alias("trade_at"), F.col("last.price").alias("trade_price"),
+        ((F.col("at") - F.unix_micros("last.ts")) / 1e6).alias("age_seconds"), ((price - F.col("last.price")) / F.col("last.price") * 100).alias("off_percent"))

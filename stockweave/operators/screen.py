@@ -34,13 +34,6 @@ class Bounds:
     change_max: float | None = None
     relative_volume_min: float | None = None
 
-    @classmethod
-    def from_request(cls, body: dict) -> "Bounds":
-        """Bounds from a request body: ``body['filters']`` when present, else the body."""
-        src = body.get("filters") or body
-        names = {f.name for f in fields(cls)}
-        return cls(**{k: v for k, v in src.items() if k in names and v is not None})
-
     def given(self) -> dict:
         return {f.name: getattr(self, f.name) for f in fields(self) if getattr(self, f.name) is not None}
 
@@ -84,6 +77,38 @@ def screen_strict(stocks: DataFrame, bounds: Bounds) -> DataFrame:
     return stocks.where(strict_predicate(bounds))
 
 
+def bound_checks(bounds: Bounds) -> dict[str, tuple[Column, Column]]:
+    """Per given bound, whether a row's value is missing (NULL or NaN) and whether it breaks the bound.
+
+    All nine bounds apply as given: zero is a bound like any other, and a zero value a value."""
+    checks = {}
+    for name, value in bounds.given().items():
+        col, op = BOUND_COLUMNS[name]
+        missing = F.col(col).isNull() | F.isnan(F.col(col).cast("double"))
+        checks[name] = (missing, ~missing & ~_meets(F.col(col), op, value))
+    return checks
+
+
+def explain_screen(stocks: DataFrame, bounds: Bounds) -> DataFrame:
+    """Every quote with the bounds it breaks (``outside``), those it has no value for (``missing``), whether it meets
+    all (``matched``), and whether an ordinary screen shows it (``shown``)."""
+    checks = sorted(bound_checks(bounds).items())
+
+    def names(side):
+        return F.array_compact(F.array(*(F.when(check[side], name) for name, check in checks)).cast("array<string>"))
+
+    rows = stocks.select("*", names(1).alias("outside"), names(0).alias("missing"))
+    matched = (F.size("outside") == 0) & (F.size("missing") == 0)
+    return rows.select("symbol", matched.alias("matched"), (strict_predicate(bounds) & lenient_predicate(bounds)).alias("shown"), "outside", "missing")
+
+
+def bound_effects(explained: DataFrame) -> DataFrame:
+    """Per bound, the rows it rejects and those that no other bound rejects."""
+    broken = F.concat("outside", "missing")
+    rows = explained.select(F.explode(broken).alias("bound"), (F.size(broken) == 1).alias("alone"))
+    return rows.groupBy("bound").agg(F.count(F.lit(1)).alias("rejects"), F.count_if("alone").alias("rejects_alone"))
+
+
 def _truthy_bound(value) -> bool:
     return value is not None and value != 0 and not (isinstance(value, float) and math.isnan(value))
 

@@ -58,6 +58,11 @@ def provider_health(spark, base, threshold: int = health.BREAKER_THRESHOLD):
     return health.provider_health(tables(spark, base).provider_responses, threshold)
 
 
+def run_latency(spark, base):
+    """How long each run waited for each vendor, with retries and failed calls."""
+    return health.run_latency(tables(spark, base).provider_responses)
+
+
 # Reference SQL (DuckDB dialect) for the response jobs, used by the tests as an independent
 # statement of each result over the same tables. JSON text columns compare parsed.
 _USABLE_SQL = "http_status BETWEEN 200 AND 299 AND json_valid(body)"
@@ -179,3 +184,13 @@ FROM ({_WINNERS_SQL}) WHERE provider = 'fallback'"""
 
 FALLBACK_QUOTES_SQL = f"SELECT * EXCLUDE (record) FROM ({FALLBACK_QUOTE_RECORDS_SQL})"
 COMPANY_PROFILES_SQL = f"SELECT * EXCLUDE (record) FROM ({COMPANY_PROFILE_RECORDS_SQL})"
+
+RUN_LATENCY_SQL = """
+WITH calls AS (
+  SELECT *, http_status IS NULL OR http_status NOT BETWEEN 200 AND 299 OR body IS NULL OR NOT json_valid(body) AS failed FROM provider_responses),
+ordered AS (
+  SELECT *, lag(failed) OVER (PARTITION BY run_id, provider, requested_symbols, trade_date, page ORDER BY seq) AS after_failure FROM calls)
+SELECT run_id, provider, count(*) AS responses, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+  (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 1e6 AS elapsed_seconds,
+  count(*) FILTER (WHERE after_failure) AS retries, count(*) FILTER (WHERE failed) AS failed_calls
+FROM ordered GROUP BY run_id, provider"""

@@ -11,6 +11,8 @@ from stockweave.operators import reconcile as Q
 from stockweave.operators.reports import delta_symbols as delta_symbol_list
 from stockweave.operators.snapshot import latest_by_key, upsert
 from stockweave.plans.common import DEFAULT_AS_OF, latest_run, run_responses, tables, write_new
+from stockweave.plans.feeds import COMPANY_PROFILES_SQL, FALLBACK_QUOTES_SQL, LATEST_PER_SYMBOL_SQL, PRIMARY_QUOTES_SQL
+from stockweave.plans.reports import numbered_universe
 from stockweave.sources import responses as R
 from stockweave.sources.tables import STOCKS_COLUMNS
 
@@ -151,11 +153,51 @@ def refresh_delta(spark, base, run_id: str | None = None, as_of=DEFAULT_AS_OF, f
     return write_new(new, spark, "snapshots/refresh_delta")
 
 
+def refresh_pages(spark, base, page_size: int = 500, page: int | None = None, force: bool = False, summary: dict | None = None):
+    """Refresh the listed universe page by page, or one page of it, from the runs that :func:`refresh_full` applies.
+
+    Returns each symbol of the pages with the run, price and time of its quote, NULL if no run priced it. The new snapshot
+    is written to a new folder, and the counts per page as a report; ``summary``, when given, receives both."""
+    t = tables(spark, base)
+    pages = numbered_universe(spark, base).where(F.col("symbol") != "").select(F.floor(F.col("pos") / page_size).alias("page"), "symbol")
+    if page is not None:
+        pages = pages.where(F.col("page") == page)
+    pr = t.provider_responses.where(F.col("run_id").startswith("refresh"))
+    rows = latest_run_rows(run_rows(pr, refresh_runs(pr, t.us_market_holidays, force)))
+    rows = write_new(rows.join(pages, "symbol", "left_semi"), spark, "enriched")
+    snapshot = write_new(upsert(t.stocks, rows, Q.REFRESH_SENDS, STOCKS_COLUMNS), spark, "snapshots/refresh_pages")
+    quoted = pages.join(rows.select("symbol", "run_id", "price", F.col("updated_at").alias("quoted_at")), "symbol", "left").select(
+        "page", "symbol", "run_id", "price", "quoted_at")
+    counts = quoted.groupBy("page").agg(F.count(F.lit(1)).alias("requested"), F.count("run_id").alias("updated"))
+    report = write_new(counts.withColumn("failed", F.col("requested") - F.col("updated")), spark, "reports/refresh_pages")
+    if summary is not None:
+        summary |= {"snapshot": snapshot, "refresh_pages": report}
+    return quoted
+
+
+def quote_accuracy(spark, base, summary: dict | None = None):
+    """How far each vendor's prices lie from the last trade at that moment.
+
+    The median distance per vendor is written as a report; ``summary``, when given, receives it."""
+    t = tables(spark, base)
+    pr = t.provider_responses
+    sides = (("primary", R.primary_quotes), ("fallback", R.fallback_quotes), ("profile", R.company_profiles))
+    vendors = [side(pr).select("run_id", F.lit(name).alias("provider"), "symbol", "price", "seq") for name, side in sides]
+    rows = vendors[0].union(vendors[1]).union(vendors[2]).join(pr.select("seq", F.col("fetched_at").alias("quoted_at")), "seq")
+    rows = write_new(Q.quote_accuracy(rows, t.quote_ticks), spark, "quote_accuracy")
+    report = write_new(rows.groupBy("provider").agg(
+        F.count(F.lit(1)).alias("quotes"), F.count("trade_seq").alias("with_trade"),
+        F.percentile_approx(F.abs("off_percent"), 0.5, 100_000).alias("median_off_percent")), spark, "reports/quote_accuracy")
+    if summary is not None:
+        summary["quote_accuracy"] = report
+    return rows
+
+
 # Reference SQL (DuckDB dialect) for the reconciliation jobs at their default parameters (every
 # run, refresh rules), used by the tests as an independent statement of each result.
 def _reference_sql():
     from stockweave.plans.daily import DAILY_BAR_RECORDS_SQL
-    from stockweave.plans.feeds import COMPANY_PROFILE_RECORDS_SQL, FALLBACK_QUOTE_RECORDS_SQL, PRIMARY_QUOTES_SQL
+    from stockweave.plans.feeds import COMPANY_PROFILE_RECORDS_SQL, FALLBACK_QUOTE_RECORDS_SQL
 
     def json_object_sql(**members):
         """A JSON object text with the members whose value is not NULL (values are JSON text)."""
@@ -253,3 +295,27 @@ SELECT r.run_id, coalesce(w.wanted, 0) AS wanted, coalesce(m.primary_rows, 0) AS
   coalesce(m.merged, 0) AS merged, coalesce(p.priced, 0) AS priced,
   coalesce(w.wanted, 0) - coalesce(m.merged, 0) AS unmatched
 FROM runs r LEFT JOIN wanted w USING (run_id) LEFT JOIN merged m USING (run_id) LEFT JOIN priced p USING (run_id)"""
+
+QUOTE_ACCURACY_SQL = f"""
+WITH quotes AS (
+  SELECT q.run_id, q.provider, q.symbol, q.price, p.fetched_at AS quoted_at
+  FROM (SELECT run_id, 'primary' AS provider, symbol, price FROM ({PRIMARY_QUOTES_SQL})
+        UNION ALL SELECT run_id, 'fallback', symbol, price FROM ({FALLBACK_QUOTES_SQL})
+        UNION ALL SELECT run_id, 'profile', symbol, price FROM ({COMPANY_PROFILES_SQL})) q
+  JOIN ({LATEST_PER_SYMBOL_SQL}) l USING (run_id, provider, symbol) JOIN provider_responses p ON p.seq = l.seq WHERE price > 0 AND NOT isnan(price)),
+trades AS (
+  SELECT symbol, ts, max(seq) AS seq, arg_max(price, seq) AS price FROM quote_ticks WHERE price > 0 AND NOT isnan(price) GROUP BY symbol, ts)
+SELECT q.*, t.seq AS trade_seq, t.ts AS trade_at, t.price AS trade_price, (epoch_us(quoted_at) - epoch_us(t.ts)) / 1e6 AS age_seconds,
+  (q.price - t.price) / t.price * 100 AS off_percent
+FROM quotes q ASOF LEFT JOIN trades t ON q.symbol = t.symbol AND q.quoted_at >= t.ts"""
+
+REFRESH_PAGES_SQL = f"""
+WITH runs AS (
+  SELECT run_id, min(seq) AS run_order, max(fetched_at) AS stamp, CAST(timezone('America/New_York', min(fetched_at)) AS DATE) AS day
+  FROM provider_responses WHERE run_id LIKE 'refresh%' GROUP BY run_id),
+priced AS (
+  SELECT symbol, run_id, price, stamp FROM ({ENRICH_SYMBOLS_SQL}) JOIN runs USING (run_id)
+  WHERE isodow(day) < 6 AND day NOT IN (SELECT holiday_date FROM us_market_holidays)
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY run_order DESC) = 1)
+SELECT (pos // 500) AS page, symbol, run_id, price, stamp AS quoted_at
+FROM (SELECT symbol, row_number() OVER (ORDER BY symbol) - 1 AS pos FROM stock_tickers) LEFT JOIN priced USING (symbol) WHERE symbol <> ''"""

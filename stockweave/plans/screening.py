@@ -221,6 +221,17 @@ def cache_misses(spark, base, run_id=None, bounds: S.Bounds = NO_BOUNDS, realtim
     return S.cache_misses(t.stocks, symbol_list(spark, pr, run_id, symbols), bounds, realtime, as_of)
 
 
+def explain_screen(spark, base, bounds: S.Bounds = S.Bounds(price_min=5, price_max=150, volume_min=10_000, change_min=2), summary: dict | None = None):
+    """Which bounds keep each stored quote out of a screen, judged strictly.
+
+    How many quotes each bound rejects, and rejects alone, is written as a report; ``summary``, when given, receives it."""
+    rows = S.explain_screen(tables(spark, base).stocks, bounds)
+    report = write_new(S.bound_effects(rows), spark, "reports/bound_effects")
+    if summary is not None:
+        summary["bound_effects"] = report
+    return rows
+
+
 def momentum_screen(spark, base, limit: int | None = None):
     """Stored quotes priced 5 to 150 with at least 10,000 shares traded and up at least 2 %.
 
@@ -230,3 +241,18 @@ def momentum_screen(spark, base, limit: int | None = None):
     order = [F.desc("change_percent"), F.asc("symbol")]
     ranked = global_rank(rows, order) if limit is None else top_k(rows, order, limit)
     return ranked.withColumn("rank", F.col("rank").cast("int")).select("rank", "symbol", "price", "change_percent", "volume", "market_cap")
+
+
+# Reference SQL (DuckDB dialect), used by the tests as an independent statement of the result.
+EXPLAIN_SCREEN_SQL = """
+WITH judged AS (
+  SELECT symbol, price, volume, change_percent,
+    list_filter([CASE WHEN change_percent < 2 AND NOT isnan(change_percent) THEN 'change_min' END, CASE WHEN price > 150 AND NOT isnan(price) THEN 'price_max' END,
+      CASE WHEN price < 5 THEN 'price_min' END, CASE WHEN volume < 10000 THEN 'volume_min' END], lambda x: x IS NOT NULL) AS outside,
+    list_filter([CASE WHEN change_percent IS NULL OR isnan(change_percent) THEN 'change_min' END, CASE WHEN price IS NULL OR isnan(price) THEN 'price_max' END,
+      CASE WHEN price IS NULL OR isnan(price) THEN 'price_min' END, CASE WHEN volume IS NULL THEN 'volume_min' END], lambda x: x IS NOT NULL) AS missing
+  FROM stocks)
+SELECT symbol, len(outside) = 0 AND len(missing) = 0 AS matched,
+  coalesce(price BETWEEN 5 AND 150 AND NOT isnan(price) AND volume >= 10000
+    AND (change_percent IS NULL OR isnan(change_percent) OR change_percent = 0 OR change_percent >= 2), false) AS shown, outside, missing
+FROM judged"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from frames import assert_matches_sql, duck
-from stockweave.plans import calendar, daily, feeds, quotes, reports, snapshots, ticks, tickers, watch
+from stockweave.plans import calendar, daily, feeds, history, quotes, reports, screening, snapshots, ticks, tickers, watch
 
 # (job, reference SQL) pairs, each at the job's default parameters.
 CASES = [
@@ -72,6 +72,15 @@ CASES = [
     (watch.stale_watchlists, watch.STALE_WATCHLISTS_SQL),
     (ticks.session_vwap, ticks.SESSION_VWAP_SQL),
     (ticks.tick_volume_check, ticks.TICK_VOLUME_CHECK_SQL),
+    (feeds.run_latency, feeds.RUN_LATENCY_SQL),
+    (quotes.refresh_pages, quotes.REFRESH_PAGES_SQL),
+    (quotes.quote_accuracy, quotes.QUOTE_ACCURACY_SQL),
+    (screening.explain_screen, screening.EXPLAIN_SCREEN_SQL),
+    (tickers.universe_changes, tickers.UNIVERSE_CHANGES_SQL),
+    (tickers.unlisted_symbols, tickers.UNLISTED_SYMBOLS_SQL),
+    (history.snapshot_history, history.SNAPSHOT_HISTORY_SQL),
+    (history.screen_entries, history.SCREEN_ENTRIES_SQL),
+    (history.freshness_history, history.FRESHNESS_HISTORY_SQL),
 ]
 
 JSON_COLUMNS = ("record", "raw")
