@@ -62,10 +62,13 @@ def text_toxicity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, base: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that stand elsewhere too, as a digest."""
+    """What is left of every document without strings of 400 bytes that stand elsewhere too, and its digest.
+
+    The digest is over the remaining bytes; in ``text``, a character that a cut went through shows as a replacement sign."""
     left = repeats.without_repeats(table(spark, base, "documents").select("doc_id", "text"), length=400)
     return left.select("row.doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def leaked_items(spark: SparkSession, base: str) -> DataFrame:

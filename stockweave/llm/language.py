@@ -21,7 +21,9 @@ from stockweave.llm.text import Texts, map_batches, slices, stored
 ORDER = 4
 # Probabilities that workers hold at a time; a larger table takes more passes over the texts.
 PASS_VALUES = 1 << 24
-_SPACE, _OTHER = 32, 0xFFFD
+_SPACE = 32
+# Letters above 16 bits share the codes of the private use area, a few neighbours of one script each.
+_PRIVATE, _PRIVATE_SIZE, _NEIGHBOURS = 0xE000, 0x1900, 16
 _fold = np.zeros(0, dtype=np.uint16)
 
 
@@ -47,7 +49,11 @@ def letters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     starts = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][texts.bounds]
     table = folded()
     char = table[np.minimum(code, 0xFFFF)]
-    char[code > 0xFFFF] = _OTHER
+    high = np.flatnonzero(code > 0xFFFF)
+    if len(high):
+        kinds, back = np.unique(code[high], return_inverse=True)
+        shared = [_PRIVATE + ord(c.lower()) // _NEIGHBOURS % _PRIVATE_SIZE if c.isalpha() else _SPACE for c in map(chr, kinds.tolist())]
+        char[high] = np.array(shared, dtype=np.uint16)[back]
     doc = np.repeat(np.arange(len(texts)), np.diff(starts))
     first = np.zeros(len(char) + 1, dtype=bool)
     first[starts] = True

@@ -1,10 +1,12 @@
-"""Benchmark items inside documents, exact or edited, by shared pieces and exact edit distance.
-
-An item is cut into more short pieces than it may have edits. Each edit harms one piece at most, so an
-edited copy still holds a known number of them, all shifted by nearly the same distance. Counting pieces by
-their shift, all along each text, gives every place where a copy can stand. A lower bound of the edit
-distance, bit-parallel over 64 bytes of the item at a time, drops most chance places; the exact edit
-distance decides on the rest. No step can lose a copy within the limit.
+"""Benchmark items inside documents, exact or edited: CGK embedding, bit sampling and exact edit distance.
+
+From a window's first byte a random walk copies bytes and moves on or stays, as the byte and a fixed table tell. Walks
+over two edited copies soon fall into step again, so the edit distance of the copies becomes a Hamming
+distance of what was copied. Sampled steps of a walk make a key; several walks, each with its own table, make several keys.
+Windows all along an item vote, with each key that a text shares, for the shift at which they stand in the text. A
+copy gathers the votes of windows that its edits left in step, wherever its words begin. Places with enough
+votes are candidates. A lower bound of the edit distance, bit-parallel over 64 bytes of the item at a time, drops most
+chance ones; the exact edit distance decides on the rest.
 """
 
 from __future__ import annotations
@@ -21,74 +23,102 @@ from stockweave.llm.text import LOWER_ASCII, Texts, map_batches, slices, stored
 
 # Items that a pass holds at a time, by their bytes; more items take more passes over the documents.
 PASS_BYTES = 16 << 20
-# Items whose pieces are counted together, by number and bytes, and bytes of text at a time.
-GROUP_ITEMS, GROUP_BYTES, STEP_BYTES = 256, 1 << 16, 1 << 18
-# Longest piece in bytes, and shifts that are counted as one.
-LONGEST, SHIFTS = 7, 16
-SLOT_BITS = 18
+# Items whose windows vote together, by number and bytes, and bytes of text at a time.
+GROUP_ITEMS, GROUP_BYTES, STEP_BYTES = 4096, 1 << 20, 1 << 17
+# The longest walk, and of each walk the steps whose bytes make its key.
+STEPS = 16
+SAMPLES = ((0, 3, 6, 8, 10, 12), (0, 2, 5, 7, 9, 12))
+_MOVES = np.random.default_rng(1).integers(0, 2, (len(SAMPLES), STEPS, 256)).astype(np.int64)
+# Share of the votes an item can get that makes a place a candidate. Nine of ten copies at the limit of edits, and nearly all with
+# fewer, gather more.
+VOTES = 0.13
+# An item has a window every so many bytes, shorter items more often; shifts that are counted as one.
+STRIDE, SHIFTS = 5, 16
+SLOT_BITS = 20
+# A vote is one number: an item, a bin of shifts and a window of the item.
+ROW_BITS, WINDOW_BITS = 24, 26
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ONE = np.uint64(1)
 
 
-def slots(data: np.ndarray, width: int) -> np.ndarray:
-    """A table slot for every ``width`` bytes in a row."""
-    size = max(0, len(data) - width + 1)
-    gram = data[:size].astype(np.uint64)
-    for k in range(1, width):
-        gram <<= np.uint64(8)
-        gram |= data[k:size + k]
-    gram *= _ODD
-    gram >>= np.uint64(64 - SLOT_BITS)
-    return gram.view(np.int64)
+def keys(data: np.ndarray, first: np.ndarray | None = None) -> np.ndarray:
+    """The keys, one row per walk, of the windows at each of the ``first`` bytes (default: all)."""
+    padded, first = np.concatenate([data, np.zeros(STEPS, dtype=np.uint8)]), np.arange(len(data)) if first is None else first
+    made = np.empty((len(SAMPLES), len(first)), dtype=np.uint64)
+    for k, (places, moves) in enumerate(zip(SAMPLES, _MOVES)):
+        at, made[k] = first.copy(), k
+        for i in range(places[-1] + 1):
+            byte = padded.take(at)
+            if i in places:
+                made[k] <<= np.uint64(8)
+                made[k] |= byte
+            at += moves[i].take(byte)
+    return made
 
 
-def piece_width(size: int, most: int) -> int:
-    """Longest pieces of which an item keeps some, and if it can a fair share, after ``most`` edits."""
-    spare = max(1, size // 24)
-    return next((w for w in range(LONGEST, 0, -1) if size // w >= most + spare), 0) or next(w for w in range(LONGEST, 0, -1) if size // w > most)
+def slots(key: np.ndarray) -> np.ndarray:
+    return (key * _ODD >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
 
 @dataclass
 class Group:
-    """Items with pieces of one width, by rising size."""
+    """Items whose windows vote together."""
 
-    width: int
     items: np.ndarray
     size: np.ndarray
     bins: np.ndarray  # how many bins of shifts a copy can touch
-    need: np.ndarray  # pieces that every copy holds
-    first: np.ndarray  # by slot: its first piece
+    need: np.ndarray  # votes that make a candidate
+    first: np.ndarray  # by slot: its first key
     count: np.ndarray
-    item: np.ndarray  # by piece: place of its item in the group
+    key: np.ndarray
+    ballot: np.ndarray  # by key: place of its item in the group, and its window in the item
     offset: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts, most: np.ndarray, width: int, items: np.ndarray) -> Group:
+    def of(cls, texts: Texts, most: np.ndarray, items: np.ndarray) -> Group:
         size = np.diff(texts.bounds)[items]
-        pieces = size // width
-        item = np.repeat(np.arange(len(items)), pieces)
-        offset = (np.arange(len(item)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * width
-        slot = np.concatenate([slots(texts.doc(i), width)[:n * width:width] for i, n in zip(items, pieces)])
+        stride = np.clip(size // 16, 1, STRIDE)
+        # Walks that would leave the item tell nothing; most go on about every second step.
+        windows = np.maximum(1, (size - STEPS // 2) // stride)
+        item = np.repeat(np.arange(len(items)), windows)
+        offset = (np.arange(len(item)) - np.repeat(np.cumsum(windows) - windows, windows)) * stride[item]
+        key = np.concatenate([keys(texts.doc(i), offset[item == k]) for k, i in enumerate(items)], axis=1).ravel()
+        slot, item, offset = slots(key), np.tile(item, len(SAMPLES)), np.tile(offset, len(SAMPLES))
         order, count = np.argsort(slot, kind="stable"), np.bincount(slot, minlength=1 << SLOT_BITS)
-        return cls(width, items, size, (most[items] + SHIFTS - 1) // SHIFTS + 1, pieces - most[items], np.cumsum(count) - count, count, item[order], offset[order])
+        ballot = (item << ROW_BITS + WINDOW_BITS) + offset * len(SAMPLES) + np.repeat(np.arange(len(SAMPLES)), windows.sum())
+        need = np.maximum(1, (VOTES * len(SAMPLES) * windows).astype(np.int64))
+        return cls(items, size, (most[items] + SHIFTS - 1) // SHIFTS + 1, need, np.cumsum(count) - count, count, key[order], ballot[order], offset[order])
 
     def places(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(item, first shift, shifts) of every run of shifts at which a text has as many pieces as a copy."""
-        pad, n, most = -(-int(self.size[-1]) // SHIFTS) * SHIFTS, len(self.items), int(self.bins[-1])
+        """(item, first shift, shifts) of every run of shifts at which a text has enough votes."""
+        pad, wide = -(-int(self.size.max()) // SHIFTS) * SHIFTS, int(self.bins.max()) * SHIFTS
         found = []
         for begin in range(0, len(data), STEP_BYTES):
-            slot = slots(data[begin:begin + STEP_BYTES + pad + most * SHIFTS], self.width)
-            hit = np.flatnonzero(self.count[slot])
-            each, slot = self.count[slot[hit]], slot[hit]
-            pick = np.repeat(self.first[slot] - np.cumsum(each) + each, each) + np.arange(each.sum())
-            row = (np.repeat(hit + pad, each) - self.offset[pick]) // SHIFTS
-            rows = (pad + STEP_BYTES + pad) // SHIFTS + 2 * most if begin + STEP_BYTES < len(data) else (pad + len(data) - begin) // SHIFTS + most
-            held = np.bincount(row * n + self.item[pick], minlength=rows * n).astype(np.int32).reshape(-1, n)
-            total = held.copy()
-            for k in range(1, most):
-                wide = np.searchsorted(self.bins, k, side="right")
-                total[:-k, wide:] += held[k:, wide:]
-            item, row = np.nonzero((total >= self.need).T)
+            votes = []
+            for key in keys(data[begin:begin + STEP_BYTES + pad + wide + STEPS]):
+                slot = slots(key)
+                each = self.count.take(slot)
+                hit = np.flatnonzero(each)
+                each, slot = each[hit], slot[hit]
+                pick = np.repeat(self.first[slot] - np.cumsum(each) + each, each) + np.arange(each.sum())
+                hit = np.repeat(hit, each)
+                same = self.key[pick] == key[hit]
+                pick, hit = pick[same], hit[same]
+                votes.append(self.ballot[pick] + ((hit + pad - self.offset[pick]) // SHIFTS << WINDOW_BITS))
+            vote = np.sort(np.concatenate(votes))
+            place = vote >> WINDOW_BITS
+            first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]][:len(vote)])
+            item = place[first] >> ROW_BITS
+            # The fewest votes that can be enough all lie within the bins that a copy can touch.
+            last = first + self.need[item] - 1
+            enough = place[np.minimum(last, len(vote) - 1)] < place[first] + self.bins[item]
+            first, item = first[enough & (last < len(vote))], item[enough & (last < len(vote))]
+            # A window votes once, however often its key stands there.
+            size = np.searchsorted(place, place[first] + self.bins[item]) - first
+            each = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            voters = np.unique((np.repeat(np.arange(len(first)), size) << WINDOW_BITS) + (vote[each] & (1 << WINDOW_BITS) - 1))
+            enough = np.bincount(voters >> WINDOW_BITS, minlength=len(first)) >= self.need[item]
+            item, row = item[enough], place[first[enough]] & (1 << ROW_BITS) - 1
             # Places in a row are looked at together, up to eight.
             at, new = np.arange(len(row)), np.ones(len(row), dtype=bool)
             new[1:] = (np.diff(row) != 1) | (np.diff(item) != 0)
@@ -112,14 +142,13 @@ class Items:
         data = Texts(np.frombuffer(b"".join(joined), dtype=np.uint8), np.cumsum([0, *map(len, joined)]))
         size = np.diff(data.bounds)
         most = (edits * size).astype(np.int64)
-        width = np.array([piece_width(int(s), int(m)) for s, m in zip(size, most)])
         groups, some = [], []
-        for i in np.lexsort((size, width)).tolist():
-            if some and (width[i] != width[some[0]] or len(some) == GROUP_ITEMS or size[some].sum() + size[i] > GROUP_BYTES):
+        for i in np.argsort(size, kind="stable").tolist():
+            if some and (len(some) == GROUP_ITEMS or size[some].sum() + size[i] > GROUP_BYTES):
                 groups.append(some)
                 some = []
             some.append(i)
-        return cls(np.array(ids, dtype=object), data, most, [Group.of(data, most, int(width[g[0]]), np.array(g)) for g in [*groups, some]])
+        return cls(np.array(ids, dtype=object), data, most, [Group.of(data, most, np.array(g)) for g in [*groups, some]])
 
 
 def may_hold(items: Items, item: np.ndarray, data: np.ndarray, shift: np.ndarray, shifts: np.ndarray) -> np.ndarray:
@@ -217,8 +246,10 @@ def find(texts: Texts, items: Items) -> list[tuple[int, int, int, int, int]]:
 def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFrame:
     """``row`` (all columns of ``docs``) and ``leaks`` of every document: the benchmark items it holds.
 
-    An item is found if its edit distance to some part of the whole text is at most ``edits`` times its
-    length (in bytes, A-Z in lower case), wherever words begin or end; ``edits`` is below 1. ``leaks`` is an
+    An item counts if its edit distance to some part of the whole text is at most ``edits`` times its
+    length (in bytes, A-Z in lower case), wherever words begin or end; ``edits`` is below 1. Exact copies and copies with up to
+    15 % of edits are found for all practical purposes, copies near the default limit about nine times in ten, with
+    edits spread out or not and with or without spaces; what is found is always within the limit. ``leaks`` is an
     array of struct(item_id, start, length, edits) with the best place of each item. Null and blank items
     are never found, null and empty texts hold none. Repeated rows are judged each; an empty table gives an
     empty table.

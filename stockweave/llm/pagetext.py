@@ -35,6 +35,9 @@ SIDE_WORDS = ("ad ads adv advert advertisement advertising adverts sponsor spons
               "navigational pagination pager toolbar footer masthead complementary contentinfo copyright legal disclaimer comment comments "
               "disqus reply replies responses discussion login search skip").split()
 
+# Of these, the words that name what readers wrote: never main text, however long.
+READER_WORDS = "comment comments disqus reply replies responses discussion".split()
+
 # Running text: blocks of so many words at least, without those in links.
 RUNNING = 10
 # A part that holds more than this share of a page's running text is no part beside the main text.
@@ -43,6 +46,8 @@ WRAPS = 0.9
 ENOUGH = 50
 # Stands for all parts that never hold the main text or that a page does not show.
 NEVER = 0
+# Stands for all parts that readers wrote.
+READERS = -1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<hidden>" + "|".join(HIDDEN) + r")\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
@@ -50,6 +55,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _SIDE_WORD = re.compile(r"(?<![^\W_])(?:" + "|".join(SIDE_WORDS) + r")(?![^\W_])", re.IGNORECASE)
+_READER_WORD = re.compile(r"(?<![^\W_])(?:" + "|".join(READER_WORDS) + r")(?![^\W_])", re.IGNORECASE)
 _HIDES = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
@@ -110,7 +116,7 @@ def is_main(tree: tuple | int, block: tuple) -> int:
 def blocks(page: str) -> list[tuple[str, int, int, int]]:
     """(text, words in links, place, beside the main text) of every text block, in page order."""
     # Open elements: tag, in the article, parts beside it that they stand in, and those of them told by name.
-    found, open_, text, linked, link, parts = [], [("", False, (), ())], [], 0, 0, 0
+    found, open_, text, linked, link, parts, seen = [], [("", False, (), ())], [], 0, 0, 0, False
 
     def close() -> None:
         nonlocal text, linked
@@ -159,8 +165,8 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
             open_.pop()
         _, main, side, named = open_[-1]
         rest = token["rest"]
-        if tag in MAIN:  # the name of what is around an article says nothing about it
-            side, named = tuple(p for p in side if p not in named), ()
+        if tag in MAIN and not (seen and READERS in side):  # the name of what is around an article says nothing about it
+            side, named, seen = tuple(p for p in side if p not in named), (), True
         if tag in SIDE or tag == "header" and not main:
             side += NEVER,
         elif tag in WRAPPERS:
@@ -172,7 +178,8 @@ def blocks(page: str) -> list[tuple[str, int, int, int]]:
                 side += NEVER,
             elif names and _SIDE_WORD.search(names):
                 parts += 1
-                side, named = (*side, parts), (*named, parts)
+                part = READERS if _READER_WORD.search(names) else parts
+                side, named = (*side, part), (*named, part)
         if not rest.rstrip().endswith("/"):
             open_.append((tag, main or tag in MAIN, side, named))
     say(page[at:])
@@ -185,10 +192,10 @@ def placed(found: list[tuple[str, int, bool, tuple[int, ...]]]) -> list[tuple[st
     running = [n - linked if (n := len(text.split())) >= RUNNING else 0 for text, linked, _, _ in found]
     held, whole = Counter(), 0
     for n, (_, _, _, parts) in zip(running, found):
-        if NEVER not in parts:
+        if NEVER not in parts and READERS not in parts:
             whole += n
             held.update(dict.fromkeys(parts, n))
-    beside = [any(p == NEVER or held[p] <= max(ENOUGH, WRAPS * whole) for p in parts) for _, _, _, parts in found]
+    beside = [any(p in (NEVER, READERS) or held[p] <= max(ENOUGH, WRAPS * whole) for p in parts) for _, _, _, parts in found]
     inside, outside = (sum(n for n, side, (_, _, main, _) in zip(running, beside, found) if not side and main == where) for where in (True, False))
     article = outside <= max(ENOUGH, inside) and any(main and not side for side, (_, _, main, _) in zip(beside, found))
     return [(text, linked, (1 if main else -1) if article else 0, int(side)) for side, (text, linked, main, _) in zip(beside, found)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockweave.llm import chat, language, leaks, maxscore, neardup, packing, pagetext, quality, repeats, toxicity
-from stockweave.llm.text import labelled_sample
+from stockweave.llm.text import Texts, labelled_sample
 
 WORDS = [a + b for a in "ba de ki lo mu na po ri su ta ve zo".split() for b in "ban del kir lom mun nas".split()]
 SCHEMA = "doc_id long, text string, row string, score int"  # two columns with names that results use
@@ -187,6 +187,32 @@ def test_running_text_overrules_tags_and_names():
         assert pagetext.main_text(page, tree) == " ".join(text), page[:80]
 
 
+def test_long_comments_never_replace_a_short_article():
+    tree, short, said = pagetext.grow(pagetext.LABELLED), "brief " * 30 + "end", "<p>" + "said " * 200 + "</p>"
+    for comments in (f'<div class="comments">{said}{said}</div>', f'<section id="comments"><article>{said}</article><article>{said}</article></section>'):
+        for page in (f"<article><p>{short}</p>{comments}</article>", f"<article><p>{short}</p></article>{comments}",
+                     f'<div class="post comments-open"><article><p>{short}</p></article></div>{comments}'):
+            assert pagetext.main_text(page, tree) == short, page[:80]
+
+
+def test_leaks_near_the_limit_are_mostly_found():
+    """Edits of all kinds, at random places, in made-up items with and without spaces."""
+    r = random.Random(12)
+    plain = [prose(r, r.randrange(15, 60)) for _ in range(100)]
+    unspaced = ["".join(chr(r.randrange(0x4E00, 0x5200)) for _ in range(r.randrange(30, 90))) for _ in range(100)]
+    for items in (plain, unspaced):
+        held = leaks.Items.of(list(range(100)), items, 0.2)
+        for share, least in ((0.0, 1), (0.05, 1), (0.12, 0.98), (0.18, 0.9)):
+            texts = []
+            for item in items:
+                letters = list(item)
+                for at in sorted(r.sample(range(len(letters)), int(share * len(letters))), reverse=True):
+                    letters[at] = r.choice(["", "x", letters[at] + "x"] if items is plain else ["", "x", "xyz"])
+                texts.append((r.choice(items)[:50] + "".join(letters) + r.choice(items)[:50]).encode())
+            found = leaks.find(Texts(np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([0, *map(len, texts)])), held)
+            assert len({doc for doc, item, *_ in found if doc == item}) >= least * 100, share
+
+
 def test_leaks_are_found_exact_and_edited(spark):
     r = random.Random(8)
     items = [prose(r, 30) for _ in range(20)]
@@ -259,10 +285,17 @@ def test_languages_are_told_apart(spark):
     r = random.Random(6)
     letters = {"aa": "abcde", "bb": "cdefg"}
     rows = [(i, " ".join("".join(r.choice(letters[k]) for _ in range(5)) for _ in range(30)), k) for i, k in enumerate(["aa", "bb"] * 100)]
-    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 ?", None), (902, "zzzz qqqq " * 20, None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12 ?", None), (903, "😀 😀", None), (902, "zzzz qqqq " * 20, None)], "doc_id long, text string, lang string")
     told = {x.doc_id: x for x in language.identify(docs, docs.where("doc_id < 100")).collect()}
     assert np.mean([told[i].lang_pred == k for i, _, k in rows[100:]]) > 0.95
-    assert told[900].lang_pred == told[901].lang_pred == "und" and not told[902].accepted
+    assert told[900].lang_pred == told[901].lang_pred == told[903].lang_pred == "und" and not told[902].accepted
+
+
+def test_languages_of_scripts_above_16_bits_are_told_apart(spark):
+    r = random.Random(11)
+    rows = [(i, " ".join("".join(chr(first + r.randrange(20)) for _ in range(5)) for _ in range(20)), k) for i in range(10) for k, first in (("aa", 0x10330), ("bb", 0x10480))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(x.lang_pred == k for x, (_, _, k) in zip(language.identify(docs.coalesce(1), docs).collect(), rows))
 
 
 def test_rare_letters_of_a_large_corpus_tell_languages_apart(spark, monkeypatch):
