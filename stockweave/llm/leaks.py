@@ -24,14 +24,16 @@ from stockweave.llm.text import LOWER_ASCII, Texts, map_batches, slices, stored
 # Items that a pass holds at a time, by their bytes; more items take more passes over the documents.
 PASS_BYTES = 16 << 20
 # Items whose windows vote together, by number and bytes, and bytes of text at a time.
-GROUP_ITEMS, GROUP_BYTES, STEP_BYTES = 4096, 1 << 20, 1 << 17
+GROUP_ITEMS, GROUP_BYTES, STEP_BYTES = 4096, 1 << 20, 1 << 15
 # The longest walk, and of each walk the steps whose bytes make its key.
 STEPS = 16
 SAMPLES = ((0, 3, 6, 8, 10, 12), (0, 2, 5, 7, 9, 12))
-_MOVES = np.random.default_rng(1).integers(0, 2, (len(SAMPLES), STEPS, 256)).astype(np.int64)
+# By walk, step and byte: whether to move on. Of two steps one moves, so that no key dwells on a few bytes.
+_MOVES = np.random.default_rng(2).integers(0, 2, (len(SAMPLES), STEPS // 2, 256)).astype(np.int64)
+_MOVES = np.stack([_MOVES, 1 - _MOVES], axis=2).reshape(len(SAMPLES), STEPS, 256)
 # Share of the votes an item can get that makes a place a candidate. Nine of ten copies at the limit of edits, and nearly all with
 # fewer, gather more.
-VOTES = 0.13
+VOTES = 0.07
 # An item has a window every so many bytes, shorter items more often; shifts that are counted as one.
 STRIDE, SHIFTS = 5, 16
 SLOT_BITS = 20
@@ -68,6 +70,7 @@ class Group:
     size: np.ndarray
     bins: np.ndarray  # how many bins of shifts a copy can touch
     need: np.ndarray  # votes that make a candidate
+    known: np.ndarray  # by four slots: whether they have keys; small, for the many lookups in vain
     first: np.ndarray  # by slot: its first key
     count: np.ndarray
     key: np.ndarray
@@ -87,7 +90,7 @@ class Group:
         order, count = np.argsort(slot, kind="stable"), np.bincount(slot, minlength=1 << SLOT_BITS)
         ballot = (item << ROW_BITS + WINDOW_BITS) + offset * len(SAMPLES) + np.repeat(np.arange(len(SAMPLES)), windows.sum())
         need = np.maximum(1, (VOTES * len(SAMPLES) * windows).astype(np.int64))
-        return cls(items, size, (most[items] + SHIFTS - 1) // SHIFTS + 1, need, np.cumsum(count) - count, count, key[order], ballot[order], offset[order])
+        return cls(items, size, (most[items] + SHIFTS - 1) // SHIFTS + 1, need, count.reshape(-1, 4).any(axis=1), np.cumsum(count) - count, count, key[order], ballot[order], offset[order])
 
     def places(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(item, first shift, shifts) of every run of shifts at which a text has enough votes."""
@@ -97,9 +100,9 @@ class Group:
             votes = []
             for key in keys(data[begin:begin + STEP_BYTES + pad + wide + STEPS]):
                 slot = slots(key)
-                each = self.count.take(slot)
-                hit = np.flatnonzero(each)
-                each, slot = each[hit], slot[hit]
+                hit = np.flatnonzero(self.known.take(slot >> 2))
+                slot = slot[hit]
+                each = self.count[slot]
                 pick = np.repeat(self.first[slot] - np.cumsum(each) + each, each) + np.arange(each.sum())
                 hit = np.repeat(hit, each)
                 same = self.key[pick] == key[hit]
@@ -248,7 +251,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2) -> DataFram
 
     An item counts if its edit distance to some part of the whole text is at most ``edits`` times its
     length (in bytes, A-Z in lower case), wherever words begin or end; ``edits`` is below 1. Exact copies and copies with up to
-    15 % of edits are found for all practical purposes, copies near the default limit about nine times in ten, with
+    15 % of edits are found for all practical purposes, copies near the default limit well over nine times in ten, with
     edits spread out or not and with or without spaces; what is found is always within the limit. ``leaks`` is an
     array of struct(item_id, start, length, edits) with the best place of each item. Null and blank items
     are never found, null and empty texts hold none. Repeated rows are judged each; an empty table gives an
