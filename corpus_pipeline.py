@@ -4,6 +4,9 @@ reject documents with benchmark items, and pack the rest into sequences.
 Each stage takes (spark, docs, base), works on all that its predecessor kept, and returns a DataFrame with
 the columns of the documents table; the last returns the packed pieces. ``run`` writes what a stage
 returns as Parquet to the shared checkpoint folder and reads it back for the next.
+
+Every stage keeps rows with a null or empty text and rows without an id, treats rows that repeat an id as
+documents of their own, passes other columns through, whatever their names, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from stockweave.llm.text import stored
 # Shortest repeated string that is cut, in bytes: passages of fifty words are longer in any language
 # written with spaces.
 PASSAGE_BYTES = 200
+# The replacement sign, and two code points that are no characters and stand for it for a moment.
+REPLACED, ASIDE = "\ufffd", "\ufdd0\ufdd1"
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -36,10 +41,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents without the passages that stand elsewhere too; characters cut in half go with them."""
+    """Documents without the passages that stand elsewhere too; characters cut in half go with them.
+
+    A null text becomes an empty one."""
     left = repeats.without_repeats(docs, length=PASSAGE_BYTES)
-    text = F.when(F.size("spans") == 0, F.col("kept").cast("string")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
+    # Halves of characters turn into replacement signs, so those that the text itself has step aside.
+    own = F.replace(F.col("kept").cast("string"), F.lit(REPLACED), F.lit(ASIDE))
+    whole = F.replace(F.replace(F.make_valid_utf8(own), F.lit(REPLACED), F.lit("")), F.lit(ASIDE), F.lit(REPLACED))
+    text = F.when(F.size("spans") == 0, F.col("kept").cast("string")).otherwise(whole)
     fields = {"text": text, "n_chars": F.length(text).cast("long")}
     return left.select(*(fields[c].alias(c) if c in fields else F.col(f"row.`{c}`") for c in docs.columns))
 
