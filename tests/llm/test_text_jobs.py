@@ -344,3 +344,18 @@ def test_links_of_copies_that_are_not_alike_to_their_centre_are_found(spark):
     assert 10 < len(set(group)) < 140
     rows = neardup.near_duplicates(documents(spark, texts), 2, 80).select("doc_id", "component_id").collect()
     assert sorted(map(tuple, rows)) == list(enumerate(group))
+
+
+def test_a_group_of_edited_copies_costs_a_few_comparisons_per_member(spark, monkeypatch):
+    """Most copies here are nearly, but not quite, similar enough to each other."""
+    r = random.Random(4)
+    base, texts, compared = prose(r, 150).split(), [], []
+    for i in range(800):
+        words = list(base)
+        for k in r.sample(range(150), r.randrange(1, 25)):
+            words[k] = f"e{r.randrange(10**6)}" if r.random() < 0.5 else ""
+        texts.append(" ".join(words))
+    verified = neardup.verified
+    monkeypatch.setattr(neardup, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    neardup.near_duplicates(documents(spark, texts), 2, 80)
+    assert sum(compared) < 10 * len(texts), compared
