@@ -209,7 +209,7 @@ def test_closed_buckets_are_written_once(spark):
 
     def run(*ticks):
         add(spark, base, "quote_ticks", [{"seq": s, "ts": at + dt.timedelta(minutes=m), "symbol": "AAA", "price": float(s), "volume": 1} for s, m in ticks])
-        rows = ST.stream_session_cadence(spark, base, checkpoint=f"{state}/ck", output=f"{state}/out")
+        rows = ST.stream_session_cadence(spark, base, checkpoint=f"{state}/ck", output=f"{state}/out", marked=True)
         return sorted((r.bucket_start.minute, r.seq, r.closed) for r in rows.collect())
 
     assert run((1, 1), (2, 6)) == [(0, 1, False), (5, 2, False)]
