@@ -100,6 +100,17 @@ def test_repeats_of_an_anchor_in_many_shards_are_merged(spark, monkeypatch):
     assert all(passage.encode() not in bytes(row.kept) for row in whole)
 
 
+def test_common_stretches_are_removed_like_others(spark, monkeypatch):
+    r = random.Random(8)
+    passage = prose(r, 80)
+    # Six texts lack its first bytes, so the stretches around its first anchor differ, but twelve are equal.
+    texts = [passage[0 if i < 12 else 5:] + f" {i} " + prose(r, 30) for i in range(18)]
+    monkeypatch.setattr(repeats, "COMMON_STRETCH", 3)
+    for row in repeats.without_repeats(documents(spark, texts), 150).select("row.doc_id", "kept", "spans").collect():
+        assert len(row.spans) == 1 and row.spans[0].start == 0, row.doc_id
+        assert texts[row.doc_id].endswith(bytes(row.kept).decode()) and passage[-20:].encode() not in bytes(row.kept)
+
+
 def test_suffix_array_is_sorted():
     data = b"banana bandana " * 9 + b"\0"
     order, rank = repeats.suffix_array(np.frombuffer(data, dtype=np.uint8).astype(np.uint16))
